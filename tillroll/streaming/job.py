@@ -1,8 +1,6 @@
 """What the streaming jobs share: one checkpointed query, and tables written exactly once."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import union_all
 from tillroll.sources import folders
-from tillroll.workspace import cached, run_together
+from tillroll.workspace import cached, run_together, unless_configured
 
 # State grows with the history, so it is kept on disk, and each batch uploads only its changes.
 STATE_SETTINGS = {
@@ -111,7 +109,7 @@ class StreamJob:
                 run_together(self.spark, [partial(to.write, new, batch_id) for to, new in writes])
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _unless_configured(self.spark, STATE_SETTINGS):
+        with unless_configured(self.spark, STATE_SETTINGS):
             return (
                 merged.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/_checkpoint")
@@ -128,16 +126,3 @@ class StreamJob:
             return self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
         finally:
             self.spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -52,6 +52,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 
