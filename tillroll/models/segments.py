@@ -24,7 +24,8 @@ def buyer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     with cached(cells.select("features", "buyers")) as training:
         if training.count() < 2:
             return measures.withColumn("segment", F.lit(0))
-        model = KMeans(k=segments, weightCol="buyers", seed=seed, maxIter=100, tol=0.01).fit(training)
+        k_means = KMeans(k=segments, weightCol="buyers", seed=seed, maxIter=100, tol=0.01)
+        model = k_means.fit(training)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
     distances = F.array(
         *(sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in centres)

@@ -55,10 +55,11 @@ class OrderedGroups:
         sums = self.sliced.groupBy(_SLICE).agg(
             *(F.sum(weight).alias(name) for name, weight in weights.items())
         )
+        whole_group = across.rowsBetween(*_ALL)
         carried = sums.select(
             _SLICE,
             *(_sum_before(F.col(name), across).alias(f"_carried_{name}") for name in weights),
-            *(F.sum(name).over(across.rowsBetween(*_ALL)).alias(f"{name}_total") for name in weights),
+            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights),
         )
         before = {
             f"{name}_before": F.col(f"_carried_{name}") + _sum_before(weight, within)

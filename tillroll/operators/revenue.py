@@ -49,9 +49,10 @@ def category_growth(shares: DataFrame) -> DataFrame:
         .groupBy("category", "month")
         .agg(F.coalesce(F.max("category_revenue"), F.lit(0.0)).alias("revenue"))
     )
+    timeline = Window.partitionBy("category").orderBy("month")
 
     def growth(months_back: int):
-        earlier = F.lag("revenue", months_back).over(Window.partitionBy("category").orderBy("month"))
+        earlier = F.lag("revenue", months_back).over(timeline)
         return F.try_divide(F.col("revenue") - earlier, earlier)
 
     year_so_far = Window.partitionBy("category", F.year("month")).orderBy("month")

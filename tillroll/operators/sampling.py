@@ -41,7 +41,10 @@ def rows_per_customer(raw: Mapping[Source, DataFrame]) -> DataFrame:
 
     per_order = totals(
         "order_id",
-        [counted(ORDER_ITEMS, "order_id", "item_rows"), counted(RETURNS, "order_id", "return_rows")],
+        [
+            counted(ORDER_ITEMS, "order_id", "item_rows"),
+            counted(RETURNS, "order_id", "return_rows"),
+        ],
     )
     owners = raw[ORDERS].select("order_id", "customer_id").distinct()
     return totals(

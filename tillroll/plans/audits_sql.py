@@ -120,5 +120,6 @@ WITH respelled AS (
     FROM respelled WHERE bad_total OR bad_discount
 )
 SELECT order_id, customer_id, order_date, status, total_amount, discount_pct,
-       NOT (bad_total AND total_amount IS NULL OR bad_discount AND discount_pct IS NULL) AS recovered
+       NOT (bad_total AND total_amount IS NULL OR bad_discount AND discount_pct IS NULL)
+           AS recovered
 FROM repaired"""

@@ -71,7 +71,7 @@ def clean_all_sources(
         ]
         run_together(spark, writes)
         return materialize(
-            union_all(quality.row_account(shop.tallied(source), source) for source in SOURCES)
+            union_all(quality.row_account(shop.tallies[source], source) for source in SOURCES)
         )
 
 

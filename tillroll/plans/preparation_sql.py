@@ -32,7 +32,8 @@ def lines_of(orders: str) -> str:
     FROM ({CLEAN_ORDER_ITEMS}) AS i JOIN ({orders}) AS o ON i.order_id = o.order_id"""
 
 
-TYPED_CUSTOMERS = "SELECT customer_id, signup_date, country, customer_tier, email FROM raw_customers"
+TYPED_CUSTOMERS = """
+SELECT customer_id, signup_date, country, customer_tier, email FROM raw_customers"""
 
 TYPED_ORDERS = typed_orders_from("raw_orders")
 

@@ -16,7 +16,8 @@ QUALIFY place <= 5"""
 
 PRODUCT_ABC_CLASSES = f"""
 WITH placed AS (
-    SELECT *, row_number() OVER w AS place, sum(earned) OVER w AS so_far, sum(earned) OVER () AS total
+    SELECT *, row_number() OVER w AS place, sum(earned) OVER w AS so_far,
+           sum(earned) OVER () AS total
     FROM (SELECT product_id, sum({millionths(LINE_REVENUE)}) AS earned
           FROM ({tables.ITEMS_WITH_ORDERS}) WHERE product_id IS NOT NULL GROUP BY ALL)
     WHERE earned > 0 WINDOW w AS (ORDER BY earned DESC, product_id)

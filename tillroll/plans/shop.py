@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from functools import cache, cached_property
 
@@ -13,7 +13,7 @@ from tillroll.operators.joins import union_all
 from tillroll.sources.csv_files import read_export
 from tillroll.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, RETURNS, SOURCES, Source
 from tillroll.sources.tables import read_table
-from tillroll.workspace import cached
+from tillroll.workspace import cached, run_together
 
 
 class Shop:
@@ -42,7 +42,7 @@ class Shop:
         return cleaning.clean(self.typed(source), source)
 
     def with_repeats(self, source: Source) -> DataFrame:
-        """The cleaned rows, perhaps with exact repeats: a shuffle less where those do not matter."""
+        """The cleaned rows, perhaps with exact repeats: a shuffle less where those do no harm."""
         return cleaning.normalise(self.typed(source), source)
 
     @cached_property
@@ -73,29 +73,34 @@ class Shop:
     def held(self) -> Iterator[HeldShop]:
         """The same tables for a job with several outputs, each source being read only once.
 
+        All four are read on entry, so an unreadable one fails the job before it writes anything.
         Everything held is released when the block ends, also on a failure.
         """
         with ExitStack() as holding:
-            yield HeldShop(self.raw, holding)
+            tallies = {
+                source: holding.enter_context(cached(ingest.tally(self.raw(source), source)))
+                for source in SOURCES
+            }
+            run_together(tallies[ORDERS].sparkSession, [rows.count for rows in tallies.values()])
+            shop = HeldShop(self.raw, tallies)
+            holding.enter_context(cached(shop.orders_enriched))
+            yield shop
 
 
 class HeldShop(Shop):
     """A delivery whose sources stay on the executors once they are typed and deduplicated."""
 
-    def __init__(self, read_raw: Callable[[Source], DataFrame], holding: ExitStack):
+    def __init__(
+        self, read_raw: Callable[[Source], DataFrame], tallies: Mapping[Source, DataFrame]
+    ):
         super().__init__(read_raw)
-        self._holding = holding
-        self.tallied = cache(lambda source: self.hold(ingest.tally(self.raw(source), source)))
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Keep one more table for as long as the sources."""
-        return self._holding.enter_context(cached(rows))
+        self.tallies = tallies
 
     def rejected(self, source: Source) -> DataFrame:
-        return ingest.all_rejected(self.tallied(source), source)
+        return ingest.all_rejected(self.tallies[source], source)
 
     def cleaned(self, source: Source) -> DataFrame:
-        return cleaning.normalise(ingest.distinct_accepted(self.tallied(source), source), source)
+        return cleaning.normalise(ingest.distinct_accepted(self.tallies[source], source), source)
 
     def with_repeats(self, source: Source) -> DataFrame:
         return self.cleaned(source)

@@ -51,4 +51,5 @@ def exact_sum(amount: str, over: str = "") -> str:
 
 
 def exact_difference(first: str, second: str) -> str:
-    return f"coalesce(({millionths(first)} - {millionths(second)})::DOUBLE / 1e6, {first} - {second})"
+    exact = f"({millionths(first)} - {millionths(second)})::DOUBLE / 1e6"
+    return f"coalesce({exact}, {first} - {second})"

@@ -59,7 +59,7 @@ class OrderEnrichment(StreamJob):
         return self._table("quarantine", _REJECTED)
 
     def start(self, raw_orders: DataFrame, customers: DataFrame) -> StreamingQuery:
-        """The cleaned ``customers`` are fixed; they are computed once rather than in every batch."""
+        """The cleaned ``customers`` are fixed; they are computed once, not in every batch."""
         self._customers = materialize(customers)
         return self._start(
             orders=first_arrivals(raw_orders, ORDERS), rejected=rejected_rows(raw_orders, ORDERS)

@@ -31,8 +31,8 @@ class RefundAlerts(StreamJob):
             "order_id", "customer_id", net_amount().alias("net_amount")
         )
         return self._start(
-            refunds=refunds.where(F.col("order_id").isNotNull() & F.col("refund_amount").isNotNull()),
-            payments=payments.where(F.col("net_amount").isNotNull()),
+            refunds=refunds.where("order_id IS NOT NULL AND refund_amount IS NOT NULL"),
+            payments=payments.where("net_amount IS NOT NULL"),
         )
 
     def _writes(self, batch_id: int, refunds: DataFrame, payments: DataFrame) -> Writes:
