@@ -27,6 +27,11 @@ def run_sql(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files below a folder. Spark gives each write's files new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def _sort_key(row) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

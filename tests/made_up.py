@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 from tillroll.sources.schemas import SOURCES, TABLE_SCHEMAS, Source
 
 ODD_AMOUNTS = (None, "", "  ", " 7 ", "+5.00", "1250e-2", "5.00d", "-20", "0", "-0.0")
-BAD_AMOUNTS = ("n/a", "$12.00", "12,50", "1,250.00", "10%", "１２", "5 ")
+BAD_AMOUNTS = ("n/a", "$12.00", "12,50", "1,250.00", "10%", "１２", "5\u00a0")
 ODD_DATES = (None, "", " ", "junk", "31/02/2024", "2024-1-5", " 2024-01-05", "2024-01-05 10:00")
 COUNTRIES = ("Arvel", "arvel ", "Ost, Nieder", "Ýmir", None)
 TIERS = ("plus", "PLUS", "Élite", "élite ", None)
-CATEGORIES = ("tea", "Tea", " tea", "café", "café", "toys", None)
+CATEGORIES = ("tea", "Tea", " tea", "café", "cafe\u0301", "toys", None)
 REMARKS = ("damaged", " DAMAGED ", "", " ", None, 'said "too big", sent back \\ 😀', "#1")
 
 
@@ -98,7 +98,8 @@ class _Dirt(random.Random):
         return datetime(2024, 11, 20) + timedelta(hours=12 * self.randrange(60))
 
     def customer(self, customer_id: str | None) -> tuple:
-        email = self.usually(f"User{self.randrange(70)}@example.com", (None, "none", " A@B ", "a@b"))
+        address = f"User{self.randrange(70)}@example.com"
+        email = self.usually(address, (None, "none", " A@B ", "a@b"))
         return customer_id, self.day(), self.choice(COUNTRIES), self.choice(TIERS), email
 
     def order(self, order_id: str | None) -> tuple:

@@ -22,9 +22,10 @@ def buyer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("buyers")
     )
     with cached(cells.select("features", "buyers")) as training:
-        if training.count() < 2:
+        clusters = min(segments, training.count())
+        if clusters < 2:
             return measures.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=segments, weightCol="buyers", seed=seed, maxIter=100, tol=0.01)
+        k_means = KMeans(k=clusters, weightCol="buyers", seed=seed, maxIter=100, tol=0.01)
         model = k_means.fit(training)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
     distances = F.array(
