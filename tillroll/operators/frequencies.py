@@ -1,6 +1,6 @@
 """Working with counts of distinct values instead of rows: modes, exact quantiles, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import OrderedGroups
@@ -28,13 +28,16 @@ def percentiles(tallies: DataFrame, by: str, value: str, **percents: int) -> Dat
     )
 
 
-def repeat_rows(tallies: DataFrame, count: str, run_length: int = 100_000) -> DataFrame:
-    """Turn counted rows back into that many rows each.
+def numbered_copies(
+    rows: DataFrame, count: Column, number: str, run_length: int = 100_000
+) -> DataFrame:
+    """``count`` copies of each row, at least one, told apart by the column ``number`` from 0 on.
 
     A large count is cut into runs that go to different tasks, so none has to make all the copies.
     """
-    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(run_length))
-    runs = tallies.withColumn("_start", F.explode(starts)).hint("rebalance")
-    length = F.least(F.col(count) - F.col("_start"), F.lit(run_length))
-    copies = runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), length)))
-    return copies.drop(count, "_start", "_copy")
+    runs = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(run_length))))
+    last = F.least(count, F.col("_first") + run_length) - 1
+    # With the number of tasks left open, Spark would merge these few short rows back into one.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = runs.repartition(tasks).withColumn(number, F.explode(F.sequence("_first", last)))
+    return copies.drop("_first")

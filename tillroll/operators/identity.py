@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import folded
 from tillroll.operators.joins import lookup
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
     """The distinct links between different nodes, once in each direction, materialized."""
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     proper = links.where(F.col("node") != F.col("neighbour"))
-    return materialize(
+    return materialize_as_table(
         proper.select(F.inline(F.array(F.struct("node", "neighbour"), back))).distinct()
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import converts, to_number
-from tillroll.operators.frequencies import repeat_rows
+from tillroll.operators.frequencies import numbered_copies
 from tillroll.sources.schemas import Source
 
 
@@ -69,4 +69,5 @@ def distinct_accepted(tallied: DataFrame, source: Source) -> DataFrame:
 def all_rejected(tallied: DataFrame, source: Source) -> DataFrame:
     """The rejected rows of a tally in the quarantine's form, each as often as it was delivered."""
     rejected = tallied.where(F.col("raw_values").isNotNull()).select(*raw_columns(source), "copies")
-    return repeat_rows(rejected_rows(rejected, source), "copies")
+    copies = numbered_copies(rejected_rows(rejected, source), F.col("copies"), "copy")
+    return copies.drop("copies", "copy")

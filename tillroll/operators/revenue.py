@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import labelled_month, month_label, month_start
 from tillroll.functions.money import Money, exact_sum, finite, line_revenue, net_amount
 from tillroll.operators.joins import lookup
+from tillroll.workspace import materialize
 
 
 def category_totals(lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def category_growth(shares: DataFrame) -> DataFrame:
 
     A month without revenue counts as zero, and growth from zero is null.
     """
-    dated = shares.where(F.col("order_month").isNotNull()).select(
+    dated = materialize(shares.where(F.col("order_month").isNotNull())).select(
         "category", labelled_month("order_month").alias("month"), "category_revenue"
     )
     months = dated.select(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")))

@@ -1,15 +1,27 @@
-"""A session for running on one machine. On a cluster, ``spark-submit`` provides the settings."""
+"""The sessions that the command line starts. The jobs themselves run in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These leave the choice of a join to sizes that Spark has measured. Its estimate beforehand is
+# that of compressed files, and can be twenty times too low.
+JOIN_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 LOCAL_SETTINGS = {
+    **JOIN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:InitialRAMPercentage=25 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A file of a few megabytes is still worth sharing among the cores.
     "spark.sql.files.openCostInBytes": "128k",
@@ -17,6 +29,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     # Keep compiled query code, and share it with the sessions that streaming queries clone.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression takes several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.tables import store_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -42,6 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_if_any(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that are usually absent. Spark then skips all steps built on them."""
+    kept = materialize(rows)
+    return kept.limit(0) if kept.isEmpty() else kept
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, as a table whose size Spark knows.
+
+    A checkpoint inherits the estimated size of its plan. Each join multiplies those estimates, so
+    some twenty passes would leave the planner computing with numbers of a billion digits.
+    """
+    return store_table(rows, new_folder(rows.sparkSession))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block, however the block ends."""
