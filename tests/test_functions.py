@@ -7,7 +7,7 @@ from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from tests.comparison import assert_rows
 from tests.made_up import frame
@@ -72,8 +72,13 @@ def texts(spark, values):
 
 @pytest.mark.parametrize(
     "number_type, numbers, others",
-    [(DoubleType(), DOUBLES, NOT_DOUBLES), (IntegerType(), INTEGERS, NOT_INTEGERS)],
-    ids=["double", "integer"],
+    [
+        (DoubleType(), DOUBLES, NOT_DOUBLES),
+        (IntegerType(), INTEGERS, NOT_INTEGERS),
+        (LongType(), {"99999999999": 99_999_999_999}, ["1.0", "9" * 20]),
+        (DecimalType(4, 2), {" 12.5": Decimal("12.50")}, ["100", "NaN", "$5"]),
+    ],
+    ids=["double", "integer", "long", "decimal"],
 )
 def test_numbers_and_missing_values_convert_and_nothing_else(
     spark, any_ansi_mode, number_type, numbers, others

@@ -64,20 +64,27 @@ def test_frequent_sets(members, contents, min_baskets, one_in, needed):
     assert_rows(baskets.frequent_sets(members, 4, min_baskets, one_in, TILE_PRODUCTS), expected)
 
 
-def test_copurchase_rank_solves_the_page_rank_equations(members, contents):
+@pytest.mark.parametrize("tile_products", [TILE_PRODUCTS, 100], ids=["tiled", "none large"])
+def test_copurchase_rank_solves_the_page_rank_equations(members, contents, tile_products):
     links = Counter(pair for basket in contents for pair in permutations(basket, 2))
     products = sorted({product for product, _ in links})
     weights = np.array([[links[a, b] for b in products] for a in products], dtype=float)
     equations = np.eye(len(products)) - 0.85 * weights / weights.sum(axis=0)
     scores = np.linalg.solve(equations, np.full(len(products), 0.15 / len(products)))
 
-    ranked = sorted(centrality.copurchase_rank(members, tile_products=TILE_PRODUCTS).collect())
+    ranked = sorted(centrality.copurchase_rank(members, tile_products=tile_products).collect())
     assert [row.product_id for row in ranked] == products
     assert [row.neighbours for row in ranked] == list((weights > 0).sum(axis=0))
     assert [row.score for row in ranked] == pytest.approx(scores, rel=1e-3)
     assert sum(row.score for row in ranked) == pytest.approx(1, abs=1e-9)
 
 
+def test_products_that_are_all_alike_share_the_score_evenly(spark):
+    items = frame(spark, "order_id string, product_id string", [("o", name) for name in "abc"])
+    ranked = centrality.copurchase_rank(baskets.basket_members(items, items))
+    assert_rows(ranked, [(name, 2, 1 / 3) for name in "abc"])
+
+
 def test_identity_groups_follow_long_chains_and_shared_desks(spark):
     # The addresses are made up for the test.
     chain = [f"chain {number:03}" for number in random.Random(0).sample(range(200), 200)]

@@ -37,7 +37,11 @@ def test_null_keys_are_filtered_in_the_scan(shop):
     assert re.search(r"PushedFilters: \[.*IsNotNull\(order_id\)", plan_of(shop.orders_enriched))
 
 
-def test_a_report_that_repeats_cannot_change_reads_only_its_columns(spark, shop, odd_dir):
+def test_a_report_that_repeats_cannot_change_reads_only_its_columns(
+    spark, shop, odd_dir, monkeypatch
+):
+    # A checkpoint would hide the scans from the final plan.
+    monkeypatch.setattr("tillroll.operators.returns.materialize", lambda rows: rows)
     rates = outputs.RETURN_RATE_BY_CATEGORY.build(shop)
     assert columns_read(rates, "raw_returns") == {"order_id", "refund_amount"}
     assert columns_read(rates, "raw_customers") == set()

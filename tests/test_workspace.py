@@ -17,6 +17,21 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert Path(workspace.new_folder(spark)).parent == shared
 
 
+def test_the_estimated_size_of_a_loops_state_does_not_grow(spark):
+    state = spark.range(10)
+    for _ in range(4):
+        state = workspace.materialize_as_table(state.join(state, "id"))
+    assert state._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+    assert state.count() == 10
+
+
+def test_steps_built_on_absent_rows_are_left_out_of_the_plan(spark):
+    absent = workspace.materialize_if_any(spark.range(5).where("id > 9"))
+    remaining = spark.range(3).join(absent, "id", "anti")
+    assert "Join" not in remaining._jdf.queryExecution().optimizedPlan().toString()
+    assert workspace.materialize_if_any(remaining).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

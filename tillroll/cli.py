@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 from tillroll.operators.quality import Limits
 from tillroll.plans import batch, catalog
-from tillroll.session import local_session
+from tillroll.session import JOIN_SETTINGS, local_session
 from tillroll.sources.tables import store_table
+from tillroll.workspace import unless_configured
 
 log = logging.getLogger("tillroll")
 
@@ -26,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         spark = local_session(options.local)
     else:
         spark = SparkSession.builder.appName("tillroll").getOrCreate()
-    with spark:
+    with spark, unless_configured(spark, JOIN_SETTINGS):
         return execute(spark, options)
 
 

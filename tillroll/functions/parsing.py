@@ -6,7 +6,7 @@ spares Spark the exception that it throws and catches for every failed ``try_cas
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 INTEGER_PATTERN = r"\A\s*+[+-]?\d++\s*+\z"
 DOUBLE_PATTERN = (
@@ -25,10 +25,11 @@ def is_missing(text: Column) -> Column:
 
 
 def is_number(text: Column, number_type: DataType) -> Column:
-    """True if the text spells a 32-bit integer or a double, whichever ``number_type`` asks for."""
-    if isinstance(number_type, IntegerType):
-        return text.rlike(INTEGER_PATTERN) & text.try_cast(number_type).isNotNull()
-    return text.rlike(DOUBLE_PATTERN)
+    """True if the text spells a number that fits ``number_type``."""
+    if isinstance(number_type, DoubleType):
+        return text.rlike(DOUBLE_PATTERN)
+    pattern = INTEGER_PATTERN if isinstance(number_type, IntegralType) else DOUBLE_PATTERN
+    return text.rlike(pattern) & text.try_cast(number_type).isNotNull()
 
 
 def converts(text: Column, number_type: DataType) -> Column:

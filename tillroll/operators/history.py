@@ -1,13 +1,20 @@
-"""Account versions with validity periods, and looking back to what held on the day of an order."""
+"""What the change feeds tell of the past: account versions, earlier tiers and status changes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.changes import latest, usable_customer_updates, version
+from tillroll.functions.parsing import folded
+from tillroll.operators.changes import (
+    latest,
+    usable_customer_updates,
+    usable_order_updates,
+    version,
+)
 from tillroll.operators.ordering import OrderedGroups
 from tillroll.operators.returns import with_return_flag
 
 TRACKED_ATTRIBUTES = ("country", "customer_tier", "email")
+HOUR_SECONDS = 3600
 
 
 def account_versions(updates: DataFrame) -> DataFrame:
@@ -79,3 +86,34 @@ def tier_at_order_return_rates(
             F.sum(F.when(same_tier, 0).otherwise(F.col("orders"))).alias("retiered_orders"),
         )
     )
+
+
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """How often orders pass from one status to another, and how long they were in the first.
+
+    Statuses are trimmed and in lower case, and a deletion is the status ``(deleted)``. An update
+    without a status, or with the same one again, is no transition.
+    """
+    status = F.when(F.col("is_deleted"), "(deleted)").otherwise(folded("status"))
+    reports = (
+        usable_order_updates(updates)
+        .select("order_id", "changed_at", "update_id", status.alias("status"))
+        .where(F.col("status") != "")
+        .distinct()
+    )
+    entries = (
+        OrderedGroups.of(reports, ["order_id"], ["changed_at", "update_id"])
+        .with_previous(F.col("status"), "from_status")
+        .where(~F.col("status").eqNullSafe(F.col("from_status")))
+        .with_previous(F.col("changed_at"), "since")
+    )
+    seconds = (F.col("changed_at") - F.col("since")).cast("long")
+    return (
+        entries.rows.where(F.col("from_status").isNotNull())
+        .groupBy("from_status", F.col("status").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            (F.sum(seconds) / F.count("*") / HOUR_SECONDS).alias("mean_hours"),
+            (F.max(seconds) / HOUR_SECONDS).alias("longest_hours"),
+        )
+    )

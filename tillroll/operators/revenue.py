@@ -8,6 +8,9 @@ from tillroll.functions.money import Money, exact_sum, finite, line_revenue, net
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize
 
+# What each dimension of the revenue cube adds to ``rollup_level`` where it is left out.
+CUBE_DIMENSIONS = {"order_month": 4, "country": 2, "customer_tier": 1}
+
 
 def category_totals(lines: DataFrame) -> DataFrame:
     """Line revenue per month and category, as packed ``Money`` that can be added to later.
@@ -67,35 +70,91 @@ def category_growth(shares: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """Split each category's change in revenue on the same month a year before into its causes.
+
+    For products sold in both months, more units at the old mean price are ``volume_effect`` and
+    the rest is ``price_effect``. Products sold in only one of them make up ``range_effect``. Only
+    dated lines with a positive quantity and a finite revenue count.
+    """
+    counted = F.col("order_date").isNotNull() & (F.col("quantity") > 0)
+    sales = (
+        lines.where(counted & finite(line_revenue()).isNotNull())
+        .groupBy(month_start("order_date").alias("month"), "category", "product_id")
+        .agg(F.sum("quantity").alias("units"), exact_sum(line_revenue()).alias("revenue"))
+    )
+    compared = (
+        sales.withColumn("months_back", F.explode(F.lit([0, 12])))
+        .withColumn("month", F.add_months("month", F.col("months_back")))
+        .groupBy("month", "category", "product_id")
+        .agg(
+            *(
+                F.max(F.when(F.col("months_back") == back, F.col(name))).alias(f"{name}_{when}")
+                for back, when in ((0, "now"), (12, "then"))
+                for name in ("units", "revenue")
+            )
+        )
+    )
+    now, then = F.col("revenue_now"), F.col("revenue_then")
+    at_old_price = then / F.col("units_then") * F.col("units_now")
+    effects = {
+        "volume_effect": at_old_price - then,
+        "price_effect": now - at_old_price,
+        "range_effect": F.when(at_old_price.isNull(), F.coalesce(now, -then)),
+    }
+    return (
+        compared.groupBy(month_label("month").alias("order_month"), "category")
+        .agg(
+            exact_sum(then).alias("earlier_revenue"),
+            *(exact_sum(F.zeroifnull(effect)).alias(name) for name, effect in effects.items()),
+            exact_sum(now).alias("revenue"),
+        )
+        .where(F.col("earlier_revenue").isNotNull() & F.col("revenue").isNotNull())
+    )
+
+
 def revenue_cube(enriched_orders: DataFrame) -> DataFrame:
     """Orders, distinct buyers and revenue by month, country and tier, with all subtotals.
 
-    ``rollup_level`` adds 4 where the month is left out, 2 for the country and 1 for the tier.
-    Orders are summed per buyer and month first, so the cube multiplies those sums, not orders.
+    ``cube`` with a distinct count would shuffle every order eight times. Here each buyer's few
+    monthly sums are brought together once, and the buyer's own subtotals are formed in place.
     """
-    per_buyer = enriched_orders.groupBy(
-        month_start("order_date").alias("month"), "country", "customer_tier", "customer_id"
-    ).agg(
-        F.count("*").alias("order_rows"),
-        Money.of("total_amount").sum().pack().alias("gross"),
-        Money.of("net_amount").sum().pack().alias("net"),
-    )
-    cube = per_buyer.cube("month", "country", "customer_tier").agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
+    totals = [
         F.sum("order_rows").alias("order_rows"),
-        F.count_distinct("customer_id").alias("buyers"),
-        Money.unpack("gross").sum().double().alias("gross_revenue"),
-        Money.unpack("net").sum().double().alias("net_revenue"),
+        Money.unpack("gross").sum().pack().alias("gross"),
+        Money.unpack("net").sum().pack().alias("net"),
+    ]
+    orders = enriched_orders.withColumns(
+        {
+            "order_month": month_start("order_date"),
+            "order_rows": F.lit(1),
+            "gross": Money.of("total_amount").pack(),
+            "net": Money.of("net_amount").pack(),
+        }
     )
-    return cube.select(
-        "rollup_level",
-        month_label("month").alias("order_month"),
-        "country",
-        "customer_tier",
-        "order_rows",
-        "buyers",
-        "gross_revenue",
-        "net_revenue",
+    at_level = {
+        name: F.when(F.col("rollup_level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in CUBE_DIMENSIONS.items()
+    }
+    cell = ["rollup_level", *CUBE_DIMENSIONS]
+    return (
+        orders.groupBy("customer_id", *CUBE_DIMENSIONS)
+        .agg(*totals)
+        .repartition("customer_id")
+        .withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS))))))
+        .withColumns(at_level)
+        .groupBy("customer_id", *cell)
+        .agg(*totals)
+        .groupBy(*cell)
+        .agg(*totals, F.count("*").alias("buyers"))
+        .withColumn("order_month", month_label("order_month"))
+        .select(
+            *cell,
+            "order_rows",
+            "buyers",
+            Money.unpack("gross").double().alias("gross_revenue"),
+            Money.unpack("net").double().alias("net_revenue"),
+        )
     )
 
 

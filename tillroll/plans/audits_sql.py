@@ -3,9 +3,11 @@
 from tillroll.plans import preparation_sql as tables
 from tillroll.plans.sql_terms import (
     LINE_REVENUE,
+    ORDER_MONTH,
     exact_difference,
     exact_sum,
     fails,
+    finite,
     to_date,
     to_double,
 )
@@ -123,3 +125,45 @@ SELECT order_id, customer_id, order_date, status, total_amount, discount_pct,
        NOT (bad_total AND total_amount IS NULL OR bad_discount AND discount_pct IS NULL)
            AS recovered
 FROM repaired"""
+
+REPEATED_KEY_INFLATION = f"""
+WITH orders AS ({tables.CLEAN_ORDERS}),
+lines AS (SELECT order_id, {finite(LINE_REVENUE)} AS revenue FROM ({tables.CLEAN_ORDER_ITEMS})),
+joins AS (
+    SELECT DISTINCT order_id, 'once' AS step FROM orders
+    UNION ALL SELECT order_id, 'orders' FROM orders
+    UNION ALL SELECT order_id, 'customers' FROM ({tables.ORDERS_ENRICHED})
+), steps AS (
+    SELECT {ORDER_MONTH} AS order_month, count(DISTINCT order_id) AS order_count,
+           count(DISTINCT order_id) FILTER (copies > 1) AS multiplied_orders,
+           {exact_sum("if(step = 'once', revenue, NULL)")} AS revenue_once,
+           {exact_sum("if(step = 'orders', revenue, NULL)")} AS with_orders,
+           {exact_sum("if(step = 'customers', revenue, NULL)")} AS reported
+    FROM (SELECT *, count(*) OVER (PARTITION BY order_id, step) AS copies FROM joins)
+    JOIN lines USING (order_id)
+    JOIN (SELECT order_id, min(order_date) AS order_date FROM orders GROUP BY ALL) USING (order_id)
+    GROUP BY order_month
+)
+SELECT order_month, order_count, multiplied_orders, revenue_once,
+       {exact_difference("with_orders", "revenue_once")} AS added_by_orders,
+       {exact_difference("reported", "with_orders")} AS added_by_customers,
+       (added_by_orders + added_by_customers) / nullif(revenue_once, 0) AS overstated_by
+FROM steps"""
+
+DAILY_VOLUME_AUDIT = f"""
+WITH daily AS (SELECT order_date, count(*) AS n FROM ({tables.CLEAN_ORDERS}) GROUP BY ALL),
+calendar AS (
+    SELECT unnest(generate_series(min(order_date) - 35, max(order_date), INTERVAL 1 DAY))::DATE
+           AS order_date
+    FROM daily
+), compared AS (
+    SELECT order_date, coalesce(n, 0) AS order_rows,
+           quantile_disc(coalesce(n, 0), 0.5) OVER (
+               PARTITION BY dayofweek(order_date) ORDER BY order_date
+               ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
+           ) AS usual_rows
+    FROM calendar LEFT JOIN daily USING (order_date)
+)
+SELECT *, CASE WHEN usual_rows < 10 THEN NULL WHEN order_rows * 2 < usual_rows THEN 'too_few'
+               WHEN order_rows > usual_rows * 2 THEN 'too_many' END AS finding
+FROM compared WHERE order_rows + usual_rows > 0"""

@@ -28,14 +28,17 @@ REPORTS = (
     preparation.items_with_orders,
     preparation.returns_enriched,
     revenue.category_revenue_growth,
+    revenue.category_revenue_bridge,
     revenue.net_revenue_cube,
     revenue.category_net_after_refunds,
     customers.rolling_7d_active_customers,
     customers.customer_lifetime_summary,
     customers.customer_rfm_scores,
     customers.signup_cohort_retention,
+    customers.monthly_buyer_flows,
     customers.customer_identity_groups,
     returns.return_rate_by_tier_at_order,
+    returns.return_rate_by_discount,
     returns.product_return_rates,
     returns.return_lag_by_reason,
     returns.over_refunded_orders,
@@ -47,12 +50,15 @@ REPORTS = (
     products.product_copurchase_rank,
     audits.source_column_profile,
     audits.date_format_audit,
+    audits.daily_volume_audit,
     audits.repeated_key_audit,
+    audits.repeated_key_inflation,
     audits.orphan_item_causes,
     audits.orphan_returns,
     audits.unknown_customer_references,
     audits.order_total_reconciliation,
     audits.missing_category_backfill,
+    incremental.order_status_transitions,
     estimates.approx_order_value_quantiles,
     estimates.approx_heavy_keys,
     estimates.approx_category_buyer_overlap,

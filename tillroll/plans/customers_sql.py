@@ -92,3 +92,19 @@ WITH RECURSIVE uses AS (
 )
 SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY customer_id"""
+
+MONTHLY_BUYER_FLOWS = f"""
+WITH visits AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date) AS first_day
+    FROM ({tables.CLEAN_ORDERS}) WHERE order_date IS NOT NULL
+), compared AS (
+    SELECT *, min(first_day) OVER (PARTITION BY customer_id) = first_day AS is_new
+    FROM (SELECT *, true AS here FROM visits)
+    FULL JOIN (SELECT customer_id, first_day + INTERVAL 1 MONTH AS first_day, true AS was_here
+               FROM visits) USING (customer_id, first_day)
+)
+SELECT strftime(first_day, '%Y-%m') AS order_month, count(here) AS buyers,
+       count(here) FILTER (is_new) AS new_buyers, count(here) FILTER (was_here) AS retained_buyers,
+       count(here) FILTER (was_here IS NULL AND NOT is_new) AS won_back_buyers,
+       count(*) FILTER (here IS NULL) AS lapsed_buyers
+FROM compared GROUP BY order_month HAVING buyers > 0"""

@@ -57,3 +57,19 @@ FROM (SELECT order_id, order_date, NULL AS net_amount, false AS refreshed
 GROUP BY 1, 2"""
 
 CATEGORY_SHARE_REFRESH = category_shares_of(tables.lines_of(tables.enriched(ORDERS_UPSERT)))
+
+ORDER_STATUS_TRANSITIONS = f"""
+WITH entries AS (
+    SELECT *, lag(to_status) OVER (PARTITION BY order_id ORDER BY changed_at, update_id)
+              AS from_status
+    FROM (SELECT order_id, changed_at, update_id,
+                 if(is_deleted, '(deleted)', lower(trim(status, ' '))) AS to_status
+          FROM ({USABLE_ORDER_UPDATES}))
+    WHERE to_status <> '' QUALIFY to_status IS DISTINCT FROM from_status
+), stays AS (
+    SELECT *, (epoch_us(changed_at) - lag(epoch_us(changed_at)) OVER w) // 1000000 AS stayed
+    FROM entries WINDOW w AS (PARTITION BY order_id ORDER BY changed_at, update_id)
+)
+SELECT from_status, to_status, count(*) AS transitions, avg(stayed) / 3600 AS mean_hours,
+       max(stayed) / 3600 AS longest_hours
+FROM stays WHERE from_status IS NOT NULL GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from tillroll.plans import preparation_sql as tables
 from tillroll.plans.incremental_sql import CUSTOMER_HISTORY
-from tillroll.plans.sql_terms import NET_AMOUNT, exact_difference, exact_sum
+from tillroll.plans.sql_terms import NET_AMOUNT, exact_difference, exact_sum, finite
 
 _RETURNED = f"coalesce(order_id IN (SELECT order_id FROM ({tables.CLEAN_RETURNS})), false)"
 _RATE = """count(*) AS total_orders, count(*) FILTER (returned) AS returned_orders,
@@ -34,6 +34,15 @@ FROM (
      AND o.order_date < coalesce(h.valid_to, 'infinity')
 ) GROUP BY tier_at_order"""
 
+RETURN_RATE_BY_DISCOUNT = f"""
+SELECT CASE WHEN discount_pct < 0 THEN NULL WHEN discount_pct = 0 THEN 0
+            WHEN discount_pct <= 5 THEN 5 WHEN discount_pct <= 10 THEN 10
+            WHEN discount_pct <= 20 THEN 20 WHEN discount_pct <= 50 THEN 50
+            WHEN discount_pct <= 100 THEN 100 END AS discount_up_to,
+       {_RATE}, {exact_sum(finite("total_amount"))} AS gross_revenue,
+       {exact_sum(finite(f"total_amount - {NET_AMOUNT}"))} AS discounts_given
+FROM (SELECT *, {_RETURNED} AS returned FROM ({tables.CLEAN_ORDERS})) GROUP BY discount_up_to"""
+
 PRODUCT_RETURN_RATES = f"""
 WITH pairs AS (
     SELECT DISTINCT order_id, product_id, {_RETURNED} AS returned

@@ -59,3 +59,25 @@ SELECT category, count(DISTINCT order_id) AS order_count, sum(net * weight) AS a
        allocated_net - allocated_refund AS net_after_refunds
 FROM weighted JOIN nets USING (order_id) LEFT JOIN refunds USING (order_id)
 WHERE net IS NOT NULL GROUP BY category"""
+
+CATEGORY_REVENUE_BRIDGE = f"""
+WITH sales AS (
+    SELECT date_trunc('month', order_date) AS first_day, category, product_id,
+           sum(quantity) AS units, {exact_sum(LINE_REVENUE)} AS revenue
+    FROM ({tables.ITEMS_WITH_ORDERS})
+    WHERE order_date IS NOT NULL AND quantity > 0 AND isfinite({LINE_REVENUE}) GROUP BY ALL
+), compared AS (
+    SELECT coalesce(n.first_day, e.first_day) AS order_date,
+           coalesce(n.category, e.category) AS category, n.revenue AS later, e.revenue AS earlier,
+           e.revenue / e.units * n.units AS at_old_price
+    FROM sales AS n
+    FULL JOIN (SELECT * REPLACE (first_day + INTERVAL 1 YEAR AS first_day) FROM sales) AS e
+      ON n.first_day = e.first_day AND n.category IS NOT DISTINCT FROM e.category
+     AND n.product_id IS NOT DISTINCT FROM e.product_id
+)
+SELECT {ORDER_MONTH} AS order_month, category, {exact_sum("earlier")} AS earlier_revenue,
+       {exact_sum("coalesce(at_old_price - earlier, 0)")} AS volume_effect,
+       {exact_sum("coalesce(later - at_old_price, 0)")} AS price_effect,
+       {exact_sum("if(at_old_price IS NULL, coalesce(later, -earlier), 0)")} AS range_effect,
+       {exact_sum("later")} AS revenue
+FROM compared GROUP BY ALL HAVING count(earlier) > 0 AND count(later) > 0"""

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 # that of compressed files, and can be twenty times too low.
 JOIN_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
@@ -23,8 +23,9 @@ LOCAL_SETTINGS = {
         " -XX:InitialRAMPercentage=25 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A file of a few megabytes is still worth sharing among the cores.
+    # A file or a shuffle of a few megabytes is still worth sharing among the cores.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Spark would otherwise allocate and clear 64 MB for every aggregation and sort of every task.
     "spark.buffer.pageSize": "2m",
     # Keep compiled query code, and share it with the sessions that streaming queries clone.

@@ -45,16 +45,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_if_any(rows: DataFrame) -> DataFrame:
-    """``materialize`` for rows that are usually absent. Spark then skips all steps built on them."""
+    """``materialize`` for rows that are usually absent. Spark then skips the steps built on them."""
     kept = materialize(rows)
     return kept.limit(0) if kept.isEmpty() else kept
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop, as a table whose size Spark knows.
+    """Like ``materialize``, but Spark knows the result's size before it plans a join with it.
 
-    A checkpoint inherits the estimated size of its plan. Each join multiplies those estimates, so
-    some twenty passes would leave the planner computing with numbers of a billion digits.
+    A checkpoint inherits the estimated size of its plan instead, and each join multiplies such
+    estimates. In a loop, twenty passes would leave the planner with numbers of a billion digits.
     """
     return store_table(rows, new_folder(rows.sparkSession))
 
