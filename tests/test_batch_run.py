@@ -143,8 +143,10 @@ def test_ingest_splits_each_export_without_losing_a_row(spark, tmp_path, odd_del
     counts = batch.ingest_delivery(spark, odd_delivery, str(tmp_path))
     account = run_sql(preparation_sql.CLEAN_ALL_SOURCES, odd_delivery)
     assert_rows(counts, [(name, rows, rows - bad, bad) for name, rows, bad, *_ in account])
-    typed = spark.read.parquet(f"{tmp_path}/typed/order_items")
-    assert_matches_sql(typed, preparation_sql.TYPED_ORDER_ITEMS, odd_delivery)
+    typed = spark.read.parquet(f"{tmp_path}/ingested/order_items/outcome=accepted")
+    assert_matches_sql(typed.drop("raw_values"), preparation_sql.TYPED_ORDER_ITEMS, odd_delivery)
+    quarantine = PartitionedTable.open(spark, f"{tmp_path}/quarantine").read()
+    assert_matches_sql(quarantine, preparation_sql.REJECTED_ROWS, odd_delivery)
 
 
 def test_a_landed_delivery_feeds_single_jobs(spark, tmp_path, odd_delivery):
@@ -159,6 +161,15 @@ def test_a_landed_delivery_feeds_single_jobs(spark, tmp_path, odd_delivery):
     assert (output / "quarantine/source_table=raw_returns").is_dir()
 
 
+def test_a_model_takes_its_cutoff_from_the_command_line(spark, tmp_path, sound_delivery):
+    job = "category_revenue_forecast"
+    assert command(spark, "job", job, sound_delivery, tmp_path, "--cutoff", "2019-06-01") == 0
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/{job}"),
+        [("tea", f"2019-0{month}", 0.0, 10.0) for month in (6, 7, 8)],
+    )
+
+
 def test_replaying_the_quarantine_twice_adds_no_rows(spark, tmp_path, odd_dir):
     for _ in range(2):
         replayed = audits.rejected_orders_replay(spark, odd_dir, str(tmp_path))

@@ -95,7 +95,8 @@ def test_refreshed_shares_follow_their_orders(spark, tmp_path, changed_shop):
     march = data_files(path / "order_month=2024-03")
     for _ in range(2):
         updates = read_table(spark, changed_shop, "order_updates")
-        incremental.refresh_category_shares(summary, shop, updates)
+        rewritten = incremental.refresh_category_shares(summary, shop, updates)
+        assert_rows(rewritten, [("2024-01",), ("2024-02",), ("2024-04",)])
         assert_rows(
             summary.read(),
             [

@@ -1,11 +1,13 @@
 """Every job whose result SQL can state, against that SQL as run by DuckDB."""
 
 import importlib
+from functools import partial
 
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tillroll.plans import catalog
+from tillroll.workspace import run_together
 
 # These are estimates, models or iterations; other tests hold them to their bounds.
 WITHOUT_SQL = {
@@ -29,11 +31,12 @@ def stated_sql(name: str) -> str:
     return getattr(importlib.import_module(f"{catalog.JOBS[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("tables", ["shop_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(catalog.JOBS[name](spark, data_dir), stated_sql(name), data_dir)
+def test_job_matches_its_sql(spark, shop_dir, odd_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(catalog.JOBS[name](spark, data_dir), stated_sql(name), data_dir)
+
+    run_together(spark, [partial(check, tables) for tables in (shop_dir, odd_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL))

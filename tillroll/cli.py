@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -61,11 +62,13 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """A job that takes an output folder writes into it itself; any other's result is stored."""
     job = catalog.JOBS[options.name]
-    if job in catalog.WRITERS:
-        result = job(spark, options.input_dir, options.output_dir)
-    else:
-        result = store_table(job(spark, options.input_dir), f"{options.output_dir}/{options.name}")
+    takes = inspect.signature(job).parameters
+    given = {"output_dir": options.output_dir, "cutoff": options.cutoff}
+    result = job(spark, options.input_dir, **{n: v for n, v in given.items() if v and n in takes})
+    if "output_dir" not in takes:
+        result = store_table(result, f"{options.output_dir}/{options.name}")
     result.show()
 
 
@@ -98,7 +101,10 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--gate", action="store_true", help="refuse a delivery that fails a check")
     command("ingest", _ingest, "split a delivery into typed tables and a quarantine")
     command("land", _land, "store a delivery as the raw Parquet tables that single jobs read")
-    command("job", _job, "run a single job on the raw Parquet tables", catalog.JOBS)
+    job = command("job", _job, "run a single job on the raw Parquet tables", catalog.JOBS)
+    job.add_argument(
+        "--cutoff", type=date.fromisoformat, metavar="DAY", help="let a model learn up to this day"
+    )
     stream = command("stream", _stream, "start or resume a streaming job", catalog.STREAMS)
     stream.add_argument(
         "--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so"

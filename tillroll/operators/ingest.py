@@ -47,27 +47,39 @@ def raw_columns(source: Source) -> list[Column]:
     return [F.col("raw_values")[place].alias(name) for place, name in enumerate(source.columns)]
 
 
-def tally(raw: DataFrame, source: Source) -> DataFrame:
-    """The distinct rows after typing, accepted or not, each with the number of its ``copies``.
+def screen(raw: DataFrame, source: Source) -> DataFrame:
+    """All rows in one table, so that one read serves both the typed table and the quarantine.
 
-    One read and one shuffle thus serve the cleaned table, the quarantine and the row counts.
-    ``raw_values`` holds the text of rejected rows and is null on accepted ones.
+    ``accepted`` rows have their declared types. The others keep their text in ``raw_values``.
     """
-    rejected_text = F.when(~passes_typing(source), F.array(*source.columns))
-    accepted = F.col("raw_values").isNull()
-    screened = raw.withColumn("raw_values", rejected_text).withColumns(
-        {name: F.when(accepted, value) for name, value in typed_values(source).items()}
+    accepted = F.col("accepted")
+    numbers = {name: F.when(accepted, value) for name, value in typed_values(source).items()}
+    return (
+        raw.withColumn("accepted", passes_typing(source))
+        .withColumn("raw_values", F.when(~accepted, F.array(*source.columns)))
+        .withColumns(numbers)
     )
-    return screened.groupBy(*screened.columns).agg(F.count("*").alias("copies"))
 
 
-def distinct_accepted(tallied: DataFrame, source: Source) -> DataFrame:
-    """The accepted rows of a tally, each once."""
-    return tallied.where(F.col("raw_values").isNull()).select(*source.columns)
+def accepted_part(screened: DataFrame, source: Source) -> DataFrame:
+    return screened.where("accepted").select(*source.columns)
+
+
+def rejected_part(screened: DataFrame, source: Source) -> DataFrame:
+    """The rejected rows of a screened table, in the quarantine's form."""
+    return rejected_rows(screened.where(~F.col("accepted")).select(*raw_columns(source)), source)
+
+
+def tally(raw: DataFrame, source: Source) -> DataFrame:
+    """The distinct screened rows, each with the number of its ``copies``.
+
+    The shuffle that removes repeats thus also serves the quarantine and the row counts.
+    """
+    screened = screen(raw, source)
+    return screened.groupBy(*screened.columns).agg(F.count("*").alias("copies"))
 
 
 def all_rejected(tallied: DataFrame, source: Source) -> DataFrame:
     """The rejected rows of a tally in the quarantine's form, each as often as it was delivered."""
-    rejected = tallied.where(F.col("raw_values").isNotNull()).select(*raw_columns(source), "copies")
-    copies = numbered_copies(rejected_rows(rejected, source), F.col("copies"), "copy")
-    return copies.drop("copies", "copy")
+    delivered = numbered_copies(tallied.where(~F.col("accepted")), F.col("copies"), "copy")
+    return rejected_part(delivered, source)

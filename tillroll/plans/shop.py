@@ -100,7 +100,7 @@ class HeldShop(Shop):
         return ingest.all_rejected(self.tallies[source], source)
 
     def cleaned(self, source: Source) -> DataFrame:
-        return cleaning.normalise(ingest.distinct_accepted(self.tallies[source], source), source)
+        return cleaning.normalise(ingest.accepted_part(self.tallies[source], source), source)
 
     def with_repeats(self, source: Source) -> DataFrame:
         return self.cleaned(source)

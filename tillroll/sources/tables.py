@@ -10,7 +10,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+def store_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace the table at ``path``, stale partitions included, and return it as stored."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
