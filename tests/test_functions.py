@@ -33,7 +33,8 @@ DOUBLES = {
     "INF": inf,
     "-Infinity": -inf,
 }
-NOT_DOUBLES = ["n/a", "$5", "10%", "1,000", "NULL", "１２", "5\u00a0", "\t", ".", "1e", "5dd", "5\x01"]
+NOT_DOUBLES = ["n/a", "$5", "10%", "1,000", "NULL", "１２", "5\u00a0"]
+NOT_DOUBLES += ["\t", ".", "1e", "5dd", "5\x01"]
 INTEGERS = {"5": 5, " -4 ": -4, "+007": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
 NOT_INTEGERS = ["3.7", "1.0", "1e3", "two", "2147483648", "99999999999", "-", "1 2", "٣", "5\x01"]
 

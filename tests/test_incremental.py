@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparison import assert_matches_sql, assert_rows, data_files
+from tillroll import cli
 from tillroll.operators import history
 from tillroll.plans import incremental, incremental_sql
 from tillroll.plans.outputs import create_order_dataset
@@ -25,17 +26,17 @@ def in_two_deliveries(updates):
 
 
 def test_orders_merge_alike_in_any_order_and_only_once(spark, tmp_path, odd_dir):
-    path, quarantine = str(tmp_path / "orders"), str(tmp_path / "unusable")
+    path = str(tmp_path / "orders")
     updates = read_table(spark, odd_dir, "order_updates")
     incremental.OrderTable.create(Shop.from_tables(spark, odd_dir).cleaned(ORDERS), path)
     for delivery in in_two_deliveries(updates):
-        assert incremental.OrderTable.open(spark, path).merge(delivery, quarantine)
+        assert incremental.OrderTable.open(spark, path).merge(delivery)
     table, written = incremental.OrderTable.open(spark, path), data_files(path)
-    assert table.merge(updates, quarantine) == []
+    assert table.merge(updates) == []
     assert data_files(path) == written
     assert_matches_sql(table.current(), incremental_sql.ORDERS_UPSERT, odd_dir)
     assert_matches_sql(
-        spark.read.parquet(quarantine).drop("fault"),
+        spark.read.parquet(table.quarantine_path).drop("fault"),
         f"""SELECT DISTINCT * FROM order_updates
             ANTI JOIN ({incremental_sql.USABLE_ORDER_UPDATES}) USING (update_id)""",
         odd_dir,
@@ -53,6 +54,14 @@ def test_customers_merge_alike_in_any_order_and_only_once(spark, tmp_path, odd_d
     assert_matches_sql(table.current(), incremental_sql.CUSTOMERS_UPSERT, odd_dir)
 
 
+def test_the_command_line_merges_a_later_delivery_into_a_stored_table(spark, tmp_path, odd_dir):
+    customers = Shop.from_tables(spark, odd_dir).cleaned(CUSTOMERS)
+    table = incremental.CustomerTable.create(customers, f"{tmp_path}/customers")
+    arguments = ["merge", "customers", f"{odd_dir}/customer_updates.parquet", str(tmp_path)]
+    assert cli.execute(spark, cli.parser().parse_args(arguments)) == 0
+    assert_matches_sql(table.current(), incremental_sql.CUSTOMERS_UPSERT, odd_dir)
+
+
 @pytest.fixture
 def changed_shop(tmp_path):
     """January's only order moves to April, February's is deleted, and March's stays as it is."""

@@ -1,4 +1,4 @@
-"""The command line: the batch run, single jobs and streaming jobs."""
+"""The command line: the batch run, single jobs, merges and streaming jobs."""
 
 import argparse
 import inspect
@@ -72,6 +72,12 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     result.show()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = catalog.MERGED_TABLES[options.name].open(spark, f"{options.output_dir}/{options.name}")
+    rewritten = table.merge(spark.read.schema(table.FEED_SCHEMA).parquet(options.input_dir))
+    log.info("Rewrote %d partitions", len(rewritten))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start = catalog.STREAMS[options.name]
     start(spark, options.input_dir, options.output_dir, options.every).awaitTermination()
@@ -105,6 +111,7 @@ def parser() -> argparse.ArgumentParser:
     job.add_argument(
         "--cutoff", type=date.fromisoformat, metavar="DAY", help="let a model learn up to this day"
     )
+    command("merge", _merge, "apply Parquet files of changes to a table", catalog.MERGED_TABLES)
     stream = command("stream", _stream, "start or resume a streaming job", catalog.STREAMS)
     stream.add_argument(
         "--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so"

@@ -105,3 +105,5 @@ STREAMS = {
         streams.hourly_order_activity,
     )
 }
+
+MERGED_TABLES = {"orders": incremental.OrderTable, "customers": incremental.CustomerTable}

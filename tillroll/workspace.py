@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_if_any(rows: DataFrame) -> DataFrame:
-    """``materialize`` for rows that are usually absent. Spark then skips the steps built on them."""
+    """``materialize`` for rows that are usually absent. Spark then skips what builds on them."""
     kept = materialize(rows)
     return kept.limit(0) if kept.isEmpty() else kept
 
