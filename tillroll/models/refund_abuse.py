@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_sum, finite, line_revenue, net_amount
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import OrderedGroups
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_as_table
 
 SIGNALS = ("returned_orders", "over_refunded_orders", "repeatedly_refunded_orders")
 # How many orders' worth of the shop's overall rate is mixed into a peer group's rate.
@@ -105,7 +105,9 @@ def _orders_by_peer_group(
 def _with_expected_counts(mix: DataFrame) -> DataFrame:
     """A buyer is left out of their own peer group, or a large one would set their own standard."""
     counts = ("orders", *SIGNALS)
-    groups = materialize(mix.groupBy("peers").agg(*(F.sum(n).alias(f"all_{n}") for n in counts)))
+    groups = materialize_as_table(
+        mix.groupBy("peers").agg(*(F.sum(name).alias(f"all_{name}") for name in counts))
+    )
     shop = groups.agg(*(F.zeroifnull(F.sum(f"all_{n}")).alias(n) for n in counts)).first()
 
     def expected(name: str) -> Column:

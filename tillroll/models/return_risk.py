@@ -9,7 +9,7 @@ from tillroll.functions.money import finite
 from tillroll.functions.parsing import folded
 from tillroll.models.classification import fit_probability
 from tillroll.operators.joins import lookup
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize, materialize_as_table
 
 # Orders younger than this at the cutoff would mostly look kept only because it is too early.
 SETTLING_DAYS = 45
@@ -86,7 +86,7 @@ def _effect(returned: Column, settled: Column, overall: float, prior_orders: int
 
 def _group_effects(rows: DataFrame, group: str, overall: float) -> DataFrame:
     effect = _effect(F.count_if("outcome"), F.count("outcome"), overall, GROUP_PRIOR_ORDERS)
-    return rows.groupBy(group).agg(effect.alias(f"{group}_effect"))
+    return materialize_as_table(rows.groupBy(group).agg(effect.alias(f"{group}_effect")))
 
 
 def _buyer_effects(facts: DataFrame, overall: float) -> DataFrame:
