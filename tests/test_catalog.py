@@ -1,0 +1,10 @@
+"""Every job that the command line offers is described to its users."""
+
+from pathlib import Path
+
+from tillroll.plans import catalog
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*catalog.JOBS, *catalog.STREAMS) if f"`{name}`" not in readme] == []
