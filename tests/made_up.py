@@ -73,7 +73,7 @@ def as_exported(tables: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
 
 
 class _Dirt(random.Random):
-    """Draws field values. A third of the references to any kind of record name the same one."""
+    """Draws field values. A third of the foreign keys of each kind name the same record."""
 
     def usually(self, usual, odd: tuple, share: float = 0.12):
         return self.choice(odd) if self.random() < share else usual
@@ -82,7 +82,7 @@ class _Dirt(random.Random):
         name = f"{prefix}-{number:03}"
         return self.usually(name, (None, None, name.lower(), f"{name} ", ""), 0.06)
 
-    def reference(self, prefix: str, records: int) -> str | None:
+    def foreign_key(self, prefix: str, records: int) -> str | None:
         return self.identifier(prefix, 0 if self.random() < 1 / 3 else self.randrange(records))
 
     def day(self) -> str | None:
@@ -104,21 +104,21 @@ class _Dirt(random.Random):
 
     def order(self, order_id: str | None) -> tuple:
         discount = self.usually(self.choice(("0", "12.5")), (None, " ", "10%", "100", "120", "-5"))
-        buyer, status = self.reference("CU", 45), self.choice(REMARKS)
+        buyer, status = self.foreign_key("CU", 45), self.choice(REMARKS)
         return order_id, buyer, self.day(), status, self.amount(), discount
 
     def line(self, item_id: str | None) -> tuple:
         odd = (None, " ", " 2", "02", "0", "-1", "two", "2.5", "1e2", "99999999999")
         quantity = self.usually(str(self.randint(1, 3)), odd)
-        order_id, product_id = self.reference("SO", 130), self.reference("P", 12)
+        order_id, product_id = self.foreign_key("SO", 130), self.foreign_key("P", 12)
         return item_id, order_id, product_id, quantity, self.amount(), self.choice(CATEGORIES)
 
     def refund(self, return_id: str | None) -> tuple:
-        order_id = self.reference("SO", 130)
+        order_id = self.foreign_key("SO", 130)
         return return_id, order_id, self.day(), self.choice(REMARKS), self.amount()
 
     def order_update(self, update_id: int) -> tuple:
-        changed_at, order_id = self.moment(), self.reference("SO", 160)
+        changed_at, order_id = self.moment(), self.foreign_key("SO", 160)
         delay = timedelta(seconds=self.choice((-5, 30, 30, 86_400, 86_401)))
         deleted = self.random() < 0.2
         fields = (order_id, *[None] * 5) if deleted else self.order(order_id)
@@ -150,7 +150,7 @@ def _respelled(row: tuple) -> tuple:
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """All input tables, with nulls, copies, repeated and hot keys, and every kind of bad value."""
     dirt = _Dirt(seed)
-    edits = [(n, dirt.moment(), *dirt.customer(dirt.reference("CU", 50))) for n in range(120)]
+    edits = [(n, dirt.moment(), *dirt.customer(dirt.foreign_key("CU", 50))) for n in range(120)]
     return {
         "raw_customers": dirt.records(dirt.customer, "CU", 40),
         "raw_orders": dirt.records(dirt.order, "SO", 120),

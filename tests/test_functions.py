@@ -6,7 +6,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from math import inf, nan
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from tests.comparison import assert_rows
@@ -34,8 +33,9 @@ DOUBLES = {
     "-Infinity": -inf,
 }
 NOT_DOUBLES = ["n/a", "$5", "10%", "1,000", "NULL", "１２", "5\u00a0"]
-NOT_DOUBLES += ["\t", ".", "1e", "5dd", "5\x01"]
+NOT_DOUBLES += ["\t", ".", "/", ":", "1e", "5dd", "5\x01"]
 INTEGERS = {"5": 5, " -4 ": -4, "+007": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
+INTEGERS |= {"0": 0, "9": 9}
 NOT_INTEGERS = ["3.7", "1.0", "1e3", "two", "2147483648", "99999999999", "-", "1 2", "٣", "5\x01"]
 
 DATES = {
@@ -84,14 +84,14 @@ def texts(spark, values):
 def test_numbers_and_missing_values_convert_and_nothing_else(
     spark, any_ansi_mode, number_type, numbers, others
 ):
-    rows, text = texts(spark, [*numbers, *MISSING, *others]), F.col("text")
-    converted = rows.where(converts(text, number_type)).select(text, to_number(text, number_type))
+    rows, passes = texts(spark, [*numbers, *MISSING, *others]), converts("text", number_type)
+    converted = rows.where(passes).select("text", to_number("text", number_type))
     assert_rows(converted, {**numbers, **MISSING}.items())
-    assert_rows(rows.where(~converts(text, number_type)), [(value,) for value in others])
+    assert_rows(rows.where(~passes), [(value,) for value in others])
 
 
 def test_only_real_days_in_the_two_spellings_are_dates(spark, any_ansi_mode):
-    parsed = texts(spark, [*DATES, *NOT_DATES]).select("text", to_date(F.col("text")))
+    parsed = texts(spark, [*DATES, *NOT_DATES]).select("text", to_date("text"))
     assert_rows(parsed, {**DATES, **dict.fromkeys(NOT_DATES)}.items())
 
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -64,11 +65,12 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """A job that takes an output folder writes into it itself; any other's result is stored."""
     job = catalog.JOBS[options.name]
-    takes = inspect.signature(job).parameters
-    given = {"output_dir": options.output_dir, "cutoff": options.cutoff}
-    result = job(spark, options.input_dir, **{n: v for n, v in given.items() if v and n in takes})
-    if "output_dir" not in takes:
-        result = store_table(result, f"{options.output_dir}/{options.name}")
+    if options.cutoff:
+        job = partial(job, cutoff=options.cutoff)
+    if "output_dir" in inspect.signature(job).parameters:
+        result = job(spark, options.input_dir, options.output_dir)
+    else:
+        result = store_table(job(spark, options.input_dir), f"{options.output_dir}/{options.name}")
     result.show()
 
 

@@ -2,6 +2,9 @@
 
 Text is matched against a pattern before it is cast. That pins down what counts as a number, and
 spares Spark the exception that it throws and catches for every failed ``try_cast``.
+
+Every job builds these rules for several columns, so each is one SQL expression over a column's
+name. Chained ``Column`` methods would add hundreds of calls to the JVM to every plan.
 """
 
 from pyspark.sql import Column
@@ -19,36 +22,53 @@ ISO_DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 DAY_FIRST_DATE_PATTERN = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 
 
-def is_missing(text: Column) -> Column:
+def _missing(column: str) -> str:
+    return f"(`{column}` IS NULL OR trim(`{column}`) = '')"
+
+
+def _cast(column: str, number_type: DataType) -> str:
+    return f"try_cast(`{column}` AS {number_type.simpleString()})"
+
+
+def _number(column: str, number_type: DataType) -> str:
+    pattern = INTEGER_PATTERN if isinstance(number_type, IntegralType) else DOUBLE_PATTERN
+    spelled = f"`{column}` RLIKE r'{pattern}'"
+    if isinstance(number_type, DoubleType):
+        return spelled
+    return f"({spelled} AND {_cast(column, number_type)} IS NOT NULL)"
+
+
+def is_missing(column: str) -> Column:
     """True for null, empty and spaces-only text."""
-    return text.isNull() | (F.trim(text) == "")
+    return F.expr(_missing(column))
 
 
-def is_number(text: Column, number_type: DataType) -> Column:
+def is_number(column: str, number_type: DataType) -> Column:
     """True if the text spells a number that fits ``number_type``."""
-    if isinstance(number_type, DoubleType):
-        return text.rlike(DOUBLE_PATTERN)
-    pattern = INTEGER_PATTERN if isinstance(number_type, IntegralType) else DOUBLE_PATTERN
-    return text.rlike(pattern) & text.try_cast(number_type).isNotNull()
+    return F.expr(_number(column, number_type))
 
 
-def converts(text: Column, number_type: DataType) -> Column:
+def converts(column: str, number_type: DataType) -> Column:
     """True if the text is a number or is missing; never null."""
-    return is_missing(text) | is_number(text, number_type)
+    # Most quantities and discounts are a single digit, which needs no pattern.
+    one_digit = f"(octet_length(`{column}`) = 1 AND `{column}` >= '0' AND `{column}` <= '9')"
+    return F.expr(f"{one_digit} OR {_missing(column)} OR {_number(column, number_type)}")
 
 
-def to_number(text: Column, number_type: DataType) -> Column:
+def to_number(column: str, number_type: DataType) -> Column:
     """The value of text that ``converts``."""
-    return text.try_cast(number_type)
+    return F.expr(f"if({_missing(column)}, NULL, {_cast(column, number_type)})")
 
 
-def to_date(text: Column) -> Column:
+def to_date(column: str) -> Column:
     """The day named by exactly ``yyyy-MM-dd`` or ``dd/MM/yyyy``; null for any other text."""
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return (
-        F.when(text.rlike(ISO_DATE_PATTERN), text)
-        .when(text.rlike(DAY_FIRST_DATE_PATTERN), reordered)
-        .try_cast("date")
+    text = f"`{column}`"
+    return F.expr(
+        f"""try_cast(CASE
+            WHEN {text} RLIKE r'{ISO_DATE_PATTERN}' THEN {text}
+            WHEN {text} RLIKE r'{DAY_FIRST_DATE_PATTERN}'
+            THEN concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))
+        END AS DATE)"""
     )
 
 

@@ -19,7 +19,7 @@ def normalised_values(source: Source) -> dict[str, Column]:
     """The columns that cleaning rewrites or adds: the date, codes in lower case, and flags."""
     values = {name: F.lower(name) for name in source.lower_case}
     if source.date_column:
-        values[source.date_column] = to_date(F.col(source.date_column))
+        values[source.date_column] = to_date(source.date_column)
     if source is ORDERS:
         values["is_negative_amount"] = F.col("total_amount") < 0
     return values

@@ -12,13 +12,13 @@ def passes_typing(source: Source) -> Column:
     """True for a raw row whose numeric columns each hold a number or nothing."""
     passes = F.lit(True)
     for name, number_type in source.numbers.items():
-        passes &= converts(F.col(name), number_type)
+        passes &= converts(name, number_type)
     return passes
 
 
 def typed_values(source: Source) -> dict[str, Column]:
     """The numeric columns of a raw row that passes typing, as numbers."""
-    return {name: to_number(F.col(name), kind) for name, kind in source.numbers.items()}
+    return {name: to_number(name, kind) for name, kind in source.numbers.items()}
 
 
 def accepted_rows(raw: DataFrame, source: Source) -> DataFrame:
@@ -32,7 +32,7 @@ def rejected_rows(raw: DataFrame, source: Source) -> DataFrame:
     ``raw_values`` holds the untouched text and ``failed_columns`` says which of it is at fault.
     Columns that are not the source's own, such as a file name, are passed on.
     """
-    faults = [F.when(~converts(F.col(name), kind), name) for name, kind in source.numbers.items()]
+    faults = [F.when(~converts(name, kind), name) for name, kind in source.numbers.items()]
     return raw.where(~passes_typing(source)).select(
         F.lit(source.table).alias("source_table"),
         F.col(source.key).alias("record_id"),

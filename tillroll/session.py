@@ -18,6 +18,7 @@ LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "6g",
+    # Throughput matters more than pauses, and growing the heap step by step slows the first job.
     "spark.driver.extraJavaOptions": (
         "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         " -XX:InitialRAMPercentage=25 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
