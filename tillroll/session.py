@@ -4,11 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These leave the choice of a join to sizes that Spark has measured. Its estimate beforehand is
-# that of compressed files, and can be twenty times too low.
 JOIN_SETTINGS = {
+    # Spark compares this with compressed sizes; its default of 10 MB lets millions of rows through.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Skip a join's sort if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
