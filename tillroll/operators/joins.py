@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 64-bit words of a Bloom filter. They tell about eight million keys from the rest.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -23,7 +26,8 @@ def lookup(
     over many tasks. But it only splits when both sides come straight from a shuffle and nothing
     afterwards relies on the join's partitioning, so an aggregation on the same key, just before or
     after, silently switches the splitting off. Null-safe equality is partitioned by expressions of
-    its own, which no aggregation shares, and therefore keeps the join splittable in any plan.
+    its own, which no aggregation shares. Two lookups in a row on the same key do share them, and
+    neither is then split: join the two tables to each other first, or materialize in between.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not null_matches:
@@ -55,6 +59,21 @@ def flag_key_in(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataF
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def narrowed_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``table``, and some others, found without a shuffle.
+
+    This goes before an exact join, so that rows without a partner are not shuffled for it. The
+    keys, which must have one type on both sides, are folded into a Bloom filter of at most
+    ``FILTER_WORDS`` rows. Too many keys fill the filter, and then it lets every row through.
+    """
+    hashed = f"xxhash64(`{key}`)"
+    word = F.expr(f"{hashed} & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (40, 46, 52, 58)))
+    bloom = table.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    all_set = bloom["_filter_bits"].bitwiseAND(bits) == bits
+    return rows.join(F.broadcast(bloom), (word == bloom["_filter_word"]) & all_set, "semi")
+
+
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """The rows of all tables, by column name. With ``fill_missing``, absent columns are null."""
     return reduce(lambda first, second: first.unionByName(second, fill_missing), tables)

@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.folders import OwnFolder
 from tillroll.sources.tables import store_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,6 +61,34 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return store_table(rows, new_folder(rows.sparkSession))
 
 
+class ScratchTable:
+    """Rows stored in a new folder inside the shared one, until ``remove`` or the end of a block."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+        self.rows = store_table(rows, self._folder.path)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that query ends.
+
+    This suits a chain of steps that each store their result: the disks then need room for the
+    largest step, not for all of them together.
+    """
+    with unless_configured(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block, however the block ends."""
