@@ -17,6 +17,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str, create: bool = False) -> str:
+    """A folder's full path, with its scheme, as Spark lists it. With ``create``, it is also made."""
+    file_system, location = _locate(spark, path)
+    if create:
+        file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The paths directly inside a folder; none if there is no such folder."""
     file_system, location = _locate(spark, path)
