@@ -5,6 +5,7 @@ byte of text. These helpers cut every batch again by size. A row is never cut, s
 follows the chunk size or its longest document, whichever is larger.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
@@ -51,6 +52,27 @@ def map_chunks(
     return rows.mapInArrow(apply, result_type)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``function`` yields from those of each partition, for work such as file I/O."""
+    result_type = DataType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result_type)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64))
+        waiting, size = [], 0
+        for row in function(row for part in parts for row in part.to_pylist()):
+            waiting.append(row)
+            size += sum(map(sys.getsizeof, row.values()))
+            if size >= CHUNK_SIZE:
+                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
+
+    return rows.mapInArrow(apply, result_type)
+
+
 def chunked_udf(
     function: Callable[..., pa.Array], returns: str, size: int = CHUNK_SIZE
 ) -> Callable[..., Column]:

@@ -3,11 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language_id, pieces, simhash, substring_dedup
+from tillroll.llm import (
+    chat_template,
+    decontamination,
+    language_id,
+    licenses,
+    pieces,
+    quality,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from tillroll.llm.license_templates import KEY_PHRASES, NOTICES
 from tillroll.llm.piece_model import load_piece_model
 from tillroll.llm.tables import read_corpus_table, vocabulary_path
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BYTE_VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _in_fold(folds: int, fold: int) -> Column:
@@ -22,12 +34,72 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, with the places of the exact key phrases summed up as ``base``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("matches", lambda m: (m["template"] < len(KEY_PHRASES)) & (m["similarity"] == 1))
+    return licenses.scan_licenses(docs, KEY_PHRASES + NOTICES).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.concat_ws(",", F.sort_array(F.array_distinct(base["label"]))).alias("base_labels"),
+        F.concat_ws(",", "labels").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a third are ``held_out`` for testing."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, toxicity_training_labels(spark, data_dir))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", _in_fold(3, 1).alias("held_out"), "score", predicted)
+
+
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a toxicity model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_in_fold(3, 1))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def conversation_digests(parts: DataFrame) -> DataFrame:
+    """Counts and digests of what can be read back from the formatted parts of each conversation.
+
+    A SHA-256 cannot be put together from those of parts, so this audit, unlike the formatting,
+    needs each conversation's text in one place.
+    """
+    turns = chat_template.read_turns(F.col("formatted"))
+    read = parts.withColumn("turns", turns).select(
+        "conv_id",
+        "part",
+        F.size("turns").alias("n_turns"),
+        F.length("formatted").alias("formatted_chars"),
+        F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"])).alias("said"),
+        chat_template.masked_texts(F.col("formatted"), F.col("loss_spans")).alias("loss"),
+    )
+    whole = read.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.sort_array(F.collect_list(F.struct("part", "said", "loss"))).alias("parts"),
+    )
+    said, loss = (F.array_join(F.flatten(f"parts.{name}"), "") for name in ("said", "loss"))
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     model = load_piece_model(vocabulary_path(PIECE_MODEL_FILE))
@@ -44,6 +116,25 @@ def token_digests() -> list[Column]:
     ]
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain counts and whether it is kept, then its tokeniser measures."""
+    vocabularies = quality.Vocabularies(
+        load_piece_model(vocabulary_path(PIECE_MODEL_FILE)),
+        quality.load_byte_vocabulary(vocabulary_path(BYTE_VOCABULARY_FILE)),
+    )
+    judged = quality.judge_quality(read_corpus_table(spark, data_dir, "documents"), vocabularies)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    measures = ["script", "n_tokens", *quality.RULES]
+    faults = F.concat_ws(",", "out_of_band").alias("out_of_band")
+    return judged.select("doc_id", *counts, "base_failed", "kept", *measures, faults)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, exact or edited, and its best match."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, items)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from three quarters of them; the rest are ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -7,7 +7,6 @@ no link is missed. A crowded bucket is covered again on the bits that are still
 
 from functools import partial
 from itertools import pairwise
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +54,8 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     some v, whose mask therefore has none of their bits. Masks are signed, as Spark's longs are.
     """
     # Unit vectors come first and the others in a mixed order, so that few bits still fill all masks.
-    vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() > 1, crc32(bytes([v]))))
+    mixed = arrays.scramble(np.arange(2 << radius))
+    vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() > 1, mixed[v]))
     free = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not fixed & bit]
     coded = [(bit, vectors[index % len(vectors)]) for index, bit in enumerate(free)]
     return sorted(

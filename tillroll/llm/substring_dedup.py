@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import arrays
 from tillroll.llm.chunks import chunked_udf, struct_of
 from tillroll.llm.de_bruijn import CHECK_SEED, TEXT, shared_paths
+from tillroll.llm.tables import unpacked
 from tillroll.llm.words import Words, covered
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize_if_any
@@ -42,10 +43,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     result = lookup(rows, paths, TEXT, "left").select(
         "row", cut(F.col("row.text").cast("string"), "paths").alias("cut")
     )
-    row = F.col("row")
-    for name in result.schema["cut"].dataType.names:
-        row = row.withField(name, F.col("cut")[name])
-    return result.select(row.alias("row")).select("row.*")
+    return unpacked(result, **{name: result.cut[name] for name in result.schema["cut"].dataType.names})
 
 
 def _told_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

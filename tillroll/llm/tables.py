@@ -31,4 +31,16 @@ def readable_text() -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and keeps different texts under one ``doc_id`` apart."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("document")
+
+
+def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
+    """The fields of the struct ``row`` as columns, with others ``added`` or put in their place.
+
+    Operators carry the caller's columns in that struct, where no name can clash with their own.
+    """
+    row = F.col("row")
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
