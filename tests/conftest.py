@@ -50,6 +50,20 @@ def many_slices(configure):
     )
 
 
+@pytest.fixture
+def splitting_hot_keys(configure):
+    """Plan as for tables too large to broadcast, with the size of a hot partition scaled down."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """The sample shop's tables."""

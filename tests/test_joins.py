@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.made_up import frame
-from tillroll.operators.joins import flag_key_in, lookup, with_key_in, without_key_in
+from tillroll.operators.joins import flag_key_in, lookup, narrowed_to, with_key_in, without_key_in
 
 JOIN_TYPES = ["inner", "left", "semi", "anti"]
 
@@ -38,18 +38,17 @@ def test_membership_never_multiplies_rows(sides):
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)
-def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, how):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        }
-    )
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, splitting_hot_keys, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
     table = spark.range(900).groupBy((F.col("id") % 500).alias("key")).count()
     result = lookup(rows, table, "key", how).groupBy("key").max()
     assert_rows(result, rows.join(table, "key", how).groupBy("key").max())
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("expected_keys, most", [(None, 2_500), (1, 50_000)], ids=["sized", "full"])
+def test_a_bloom_filter_never_loses_a_row(spark, expected_keys, most):
+    wanted = spark.range(0, 50_000, 50)
+    passed = narrowed_to(spark.range(50_000), wanted, "id", expected_keys)
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() <= most

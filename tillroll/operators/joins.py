@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The 64-bit words of a Bloom filter. They tell about eight million keys from the rest.
-FILTER_WORDS = 1 << 20
+# A Bloom filter has one 64-bit word for so many keys, and then lets through about 1% of the others.
+KEYS_PER_FILTER_WORD = 5
+MAX_FILTER_WORDS = 1 << 24
 
 
 def lookup(
@@ -59,15 +60,19 @@ def flag_key_in(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataF
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def narrowed_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``table``, and some others, found without a shuffle.
+def narrowed_to(
+    rows: DataFrame, table: DataFrame, key: str, expected_keys: int | None = None
+) -> DataFrame:
+    """The rows whose ``key`` occurs in ``table``, and a few others, found without a shuffle.
 
     This goes before an exact join, so that rows without a partner are not shuffled for it. The
-    keys, which must have one type on both sides, are folded into a Bloom filter of at most
-    ``FILTER_WORDS`` rows. Too many keys fill the filter, and then it lets every row through.
+    keys, which must have one type on both sides, are folded into a Bloom filter that is broadcast.
+    It is sized for ``expected_keys``, or else by counting ``table``, but never has more than
+    ``MAX_FILTER_WORDS`` rows. More keys than fit only let more rows through.
     """
+    keys = table.count() if expected_keys is None else expected_keys
     hashed = f"xxhash64(`{key}`)"
-    word = F.expr(f"{hashed} & {FILTER_WORDS - 1}")
+    word = F.expr(f"pmod({hashed}, {min(keys // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)})")
     bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (40, 46, 52, 58)))
     bloom = table.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
     all_set = bloom["_filter_bits"].bitwiseAND(bits) == bits
