@@ -9,17 +9,18 @@ from tillroll.models.classification import fit_probability
 from tillroll.workspace import materialize
 
 LOOKBACK_DAYS = (90, 365)
-# Past moments to learn from, one horizon apart. Four quarters even out the seasons.
-TRAINING_SNAPSHOTS = 4
 
 
-def churn_risk(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+def churn_risk(
+    orders: DataFrame, cutoff: date, horizon_days: int = 90, training_snapshots: int = 4
+) -> DataFrame:
     """For every buyer before ``cutoff``, the probability of no order in the horizon after it.
 
-    The model learns from earlier snapshots of the buyers, whose horizons all ended by the cutoff.
-    ``churned`` is the true outcome, for evaluation only.
+    The model learns from ``training_snapshots`` earlier views of all buyers, one horizon apart,
+    whose horizons all ended by the cutoff. That bounds the labelled rows per buyer, and four
+    quarters even out the seasons. ``churned`` is the true outcome, for evaluation only.
     """
-    moments = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_SNAPSHOTS + 1)]
+    moments = [cutoff - timedelta(horizon_days * back) for back in range(training_snapshots + 1)]
     snapshots = materialize(buyer_snapshots(orders, moments, horizon_days))
     recency, tenure, visits = F.col("recency_days"), F.col("tenure_days"), F.col("order_days")
     features = [

@@ -11,8 +11,6 @@ from tillroll.models.classification import fit_probability
 from tillroll.operators.joins import lookup
 from tillroll.workspace import materialize, materialize_as_table
 
-# Orders younger than this at the cutoff would mostly look kept only because it is too early.
-SETTLING_DAYS = 45
 # How many orders' worth of the shop's overall rate is mixed into each kind of group's own rate.
 GROUP_PRIOR_ORDERS = 50
 BUYER_PRIOR_ORDERS = 10
@@ -20,14 +18,17 @@ FOLDS = 5
 
 
 def return_risk(
-    orders: DataFrame, items: DataFrame, returns: DataFrame, cutoff: date
+    orders: DataFrame, items: DataFrame, returns: DataFrame, cutoff: date, settling_days: int = 45
 ) -> DataFrame:
     """Score the orders from ``cutoff`` on, having learned from orders and returns before it.
 
     A logistic regression weighs the discount, the amount, and the past return rates of the order's
     categories, status and buyer. ``was_returned`` is the true outcome, for evaluation only.
+
+    The orders of the last ``settling_days`` before the cutoff are not learned from: most of them
+    would look kept only because it is too early for a return.
     """
-    facts = materialize(_order_facts(orders, returns, cutoff))
+    facts = materialize(_order_facts(orders, returns, cutoff, settling_days))
     settled, returned = facts.agg(F.count("outcome"), F.count_if("outcome")).first()
     overall = (returned + 1) / (settled + 2)
     described = materialize(
@@ -53,7 +54,9 @@ def return_risk(
     )
 
 
-def _order_facts(orders: DataFrame, returns: DataFrame, cutoff: date) -> DataFrame:
+def _order_facts(
+    orders: DataFrame, returns: DataFrame, cutoff: date, settling_days: int
+) -> DataFrame:
     """One row per dated order. ``outcome`` is what was known at the cutoff, for settled orders."""
     per_order = orders.groupBy("order_id").agg(
         F.min("order_date").alias("order_date"),
@@ -65,7 +68,7 @@ def _order_facts(orders: DataFrame, returns: DataFrame, cutoff: date) -> DataFra
     returned = returns.groupBy("order_id").agg(
         (F.count_if(F.col("return_date") < cutoff) > 0).alias("known_at_cutoff")
     )
-    settled = F.col("order_date") < cutoff - timedelta(SETTLING_DAYS)
+    settled = F.col("order_date") < cutoff - timedelta(settling_days)
     return (
         per_order.where(F.col("order_date").isNotNull())
         .join(returned, "order_id", "left")

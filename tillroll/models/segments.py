@@ -8,24 +8,21 @@ from pyspark.sql import functions as F
 from tillroll.workspace import cached
 
 MEASURES = ("recency_days", "order_count", "net_spend")
-CELLS_PER_DEVIATION = 100
 
 
 def buyer_segments(measures: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """Add ``segment``: a k-means cluster of the standardised logarithms, numbered by rising spend.
 
-    The centres are fitted to the weighted means of a fine grid. The number of its cells levels
-    off as buyers grow in number, and so does the cost of each k-means iteration.
+    The centres are fitted to all distinct points, each weighted by its buyers. There are fewer
+    segments than asked for only if there are fewer distinct points.
     """
     point = _standardised(measures)
-    cells = measures.groupBy(*(F.floor(axis * CELLS_PER_DEVIATION) for axis in point)).agg(
-        array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("buyers")
-    )
-    with cached(cells.select("features", "buyers")) as training:
+    points = measures.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("buyers"))
+    with cached(points.select(array_to_vector("point").alias("features"), "buyers")) as training:
         clusters = min(segments, training.count())
         if clusters < 2:
             return measures.withColumn("segment", F.lit(0))
-        k_means = KMeans(k=clusters, weightCol="buyers", seed=seed, maxIter=100, tol=0.01)
+        k_means = KMeans(k=clusters, weightCol="buyers", seed=seed, initSteps=clusters, maxIter=100)
         model = k_means.fit(training)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[-1])
     distances = F.array(
