@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, IntegerType, LongType
 
 from tests.comparison import assert_rows
@@ -141,3 +142,10 @@ def test_differences_are_exact(spark):
 def test_finite_turns_nan_and_infinities_into_null(spark):
     rows = frame(spark, "amount double", [(-1.5,), (nan,), (inf,), (-inf,), (None,)])
     assert_rows(rows.select(finite("amount")), [(-1.5,), *[(None,)] * 4])
+
+
+def test_a_total_of_a_trillion_fractions_can_still_be_scaled_and_summed(spark):
+    total = Money(F.lit(1.0), F.lit(5 * 10**17 + 250_000))
+    found = spark.range(1).select((total * 20).double(), (total * 20 - total * 19).double())
+    assert_rows(found, [(1e13 + 25, 5e11 + 1.25)])
+    assert_rows(spark.range(2).agg(total.sum().millionths), [(500_000,)])

@@ -44,11 +44,20 @@ class Money:
 
     def sum(self, over: WindowSpec | None = None) -> Money:
         """The total of a group or a window. Nulls are skipped; without values it is null."""
+        return self._summed(over).carried()
+
+    def _summed(self, over: WindowSpec | None) -> Money:
         whole, millionths = F.sum(self.whole), F.sum(self.millionths)
         if over is None:
             return Money(whole, millionths)
         return Money(whole.over(over), millionths.over(over))
 
+    def carried(self) -> Money:
+        """The same amount with under a million millionths, which leaves room for further steps."""
+        million = F.lit(int(MILLION))
+        units = F.call_function("div", self.millionths.cast("long"), million)
+        return Money(self.whole + units, self.millionths % million)
+
     def __add__(self, other: Money) -> Money:
         return Money(self.whole + other.whole, self.millionths + other.millionths)
 
@@ -56,7 +65,8 @@ class Money:
         return Money(self.whole - other.whole, self.millionths - other.millionths)
 
     def __mul__(self, factor: Column | int) -> Money:
-        return Money(self.whole * factor, self.millionths * factor)
+        amount = self.carried()
+        return Money(amount.whole * factor, amount.millionths * factor)
 
     def double(self) -> Column:
         """The amount as a double."""
@@ -66,7 +76,7 @@ class Money:
 
 def exact_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """The exact total of amounts that are each rounded to six decimals, as a double."""
-    return Money.of(amount).sum(over).double()
+    return Money.of(amount)._summed(over).double()
 
 
 def finite(amount: Column | str) -> Column:
