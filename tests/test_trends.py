@@ -41,6 +41,16 @@ def test_a_missing_and_a_flooded_day_stand_out(spark):
     assert_rows(days.dropna(), [(mondays[5], 0, 20, "too_few"), (mondays[7], 50, 20, "too_many")])
 
 
+def test_a_stray_date_is_flagged_and_does_not_move_the_end_of_the_export(spark):
+    steady = [(date(2024, 1, 1) + timedelta(day),) for day in range(70)] * 20
+    strays = [(date(2024, 3, 15),), (date(2099, 1, 1),)]
+    orders = frame(spark, "order_date date", steady + strays)
+    findings = audits.daily_volumes(orders).dropna().select("order_date", "finding")
+    assert_rows(findings, [(*stray, "after_end") for stray in strays])
+    told = audits.daily_volumes(orders, last_day=date(2024, 3, 11)).where("finding = 'too_few'")
+    assert_rows(told, [(date(2024, 3, 11), 0, 20, "too_few")])
+
+
 def test_repeated_orders_and_customers_each_add_their_part(spark):
     day = date(2024, 5, 1)
     orders = [("twice", "thrice", day)] * 2 + [("once", "unknown", day)]

@@ -163,7 +163,15 @@ calendar AS (
                ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING
            ) AS usual_rows
     FROM calendar LEFT JOIN daily USING (order_date)
+), ended AS (
+    SELECT *, order_date > coalesce(
+        max(order_date) FILTER (usual_rows BETWEEN 1 AND order_rows * 2) OVER (),
+        max(order_date) OVER ()
+    ) AS after_end
+    FROM compared
 )
-SELECT *, CASE WHEN usual_rows < 10 THEN NULL WHEN order_rows * 2 < usual_rows THEN 'too_few'
-               WHEN order_rows > usual_rows * 2 THEN 'too_many' END AS finding
-FROM compared WHERE order_rows + usual_rows > 0"""
+SELECT order_date, order_rows, usual_rows,
+       CASE WHEN after_end THEN 'after_end' WHEN usual_rows < 10 THEN NULL
+            WHEN order_rows * 2 < usual_rows THEN 'too_few'
+            WHEN order_rows > usual_rows * 2 THEN 'too_many' END AS finding
+FROM ended WHERE order_rows > 0 OR (usual_rows > 0 AND NOT after_end)"""
