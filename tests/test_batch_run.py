@@ -179,3 +179,20 @@ def test_replaying_the_quarantine_twice_adds_no_rows(spark, tmp_path, odd_dir):
     assert_rows(recovered, replayed.where("recovered").drop("recovered"))
     assert remaining.count() == replayed.where("NOT recovered").count() > 0
     assert remaining.exceptAll(Shop.from_tables(spark, odd_dir).rejected(ORDERS)).isEmpty()
+
+
+def test_later_replays_keep_what_earlier_ones_stored(spark, tmp_path):
+    def rejected(name: str, *amounts: str):
+        orders = [(name, "c", None, None, amount, "0") for amount in amounts]
+        tables = made_up.write_tables(tmp_path / name, raw_orders=orders)
+        return Shop.from_tables(spark, tables).rejected(ORDERS)
+
+    def remaining():
+        return PartitionedTable.open(spark, f"{tmp_path}/quarantine").read()
+
+    audits.replay_orders(rejected("first", "$5", "$5", "n/a"), str(tmp_path))
+    audits.replay_orders(remaining(), str(tmp_path))
+    audits.replay_orders(rejected("second", "12,50", "n/a"), str(tmp_path))
+    recovered = spark.read.parquet(f"{tmp_path}/recovered_orders").select("order_id", "total_amount")
+    assert_rows(recovered, [("first", 5.0), ("first", 5.0), ("second", 12.5)])
+    assert_rows(remaining().select("record_id"), [("first",), ("second",)])

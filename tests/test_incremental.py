@@ -46,7 +46,7 @@ def test_orders_merge_alike_in_any_order_and_only_once(spark, tmp_path, odd_dir)
 def test_customers_merge_alike_in_any_order_and_only_once(spark, tmp_path, odd_dir):
     updates = read_table(spark, odd_dir, "customer_updates")
     customers = Shop.from_tables(spark, odd_dir).cleaned(CUSTOMERS)
-    incremental.CustomerTable.create(customers, str(tmp_path))
+    incremental.CustomerTable.create(customers, str(tmp_path), buckets=8)
     table = incremental.CustomerTable.open(spark, str(tmp_path))
     for delivery in in_two_deliveries(updates):
         assert table.merge(delivery)
@@ -54,6 +54,18 @@ def test_customers_merge_alike_in_any_order_and_only_once(spark, tmp_path, odd_d
     assert_matches_sql(table.current(), incremental_sql.CUSTOMERS_UPSERT, odd_dir)
 
 
+def test_a_small_delivery_leaves_most_customer_files_untouched(spark, tmp_path):
+    accounts = [(f"c{number}", "2024-01-01", "Arvel", "plus", None) for number in range(400)]
+    edits = [(number, NOON, *accounts[number][:4], "new") for number in range(5)]
+    tables = made_up.write_tables(tmp_path, raw_customers=accounts, customer_updates=edits)
+    customers = Shop.from_tables(spark, tables).cleaned(CUSTOMERS)
+    table = incremental.CustomerTable.create(customers, f"{tmp_path}/stored", buckets=32)
+    before = data_files(tmp_path / "stored")
+    table.merge(read_table(spark, tables, "customer_updates"))
+    assert len(before & data_files(tmp_path / "stored")) >= 32 - 5
+    assert_rows(table.current().groupBy("email").count(), [(None, 395), ("new", 5)])
+
+
 def test_the_command_line_merges_a_later_delivery_into_a_stored_table(spark, tmp_path, odd_dir):
     customers = Shop.from_tables(spark, odd_dir).cleaned(CUSTOMERS)
     table = incremental.CustomerTable.create(customers, f"{tmp_path}/customers")
