@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.made_up import frame
+from tests.shuffles import measured_shuffles
 from tillroll.operators.frequencies import commonest, percentiles
 from tillroll.operators.ordering import OrderedGroups
 
@@ -59,6 +60,17 @@ def test_neighbours_after_a_filter_that_empties_slices(rows):
     )
 
 
+def test_groups_inside_a_slice_need_no_summary(spark, many_slices):
+    rows = spark.range(6_000).withColumn("name", F.expr("id DIV 3"))
+    ordered = OrderedGroups.of(rows, ["name"], ["id"])
+    extended = ordered.with_running_totals(n=F.lit(1)).with_previous(F.col("id"), "previous")
+    with measured_shuffles(spark) as shuffles:
+        found = extended.rows.select("id", "n_before", "n_total", "previous").collect()
+    assert_rows(found, [(n, n % 3, 3, n - 1 if n % 3 else None) for n in range(6_000)])
+    assert sum(shuffles.written) < 6_200
+    assert_rows(ordered.with_rank("id", "rank").rows, [(n, n // 3, n % 3 + 1) for n in range(6_000)])
+
+
 def test_percentiles_are_values_that_occur(rows):
     found = percentiles(rows.groupBy("name", "weight").count(), "name", "weight", half=50, most=90)
     expected = []

@@ -1,8 +1,9 @@
 """Ranks, running totals and neighbouring rows in groups too large for one task.
 
 A window function sorts each group in a single task. Here the sorted rows are cut into slices of
-about equal size instead. The window runs within each slice, and a summary with one row per group
-and slice hands on what the rows need to know about the other slices.
+about equal size instead, and the window runs within each slice. Only a slice's first and last group
+can reach into another slice, so a summary of at most two rows per slice hands on what their rows
+need to know about the others. Joining it back shares the shuffle that the window needs.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ class OrderedGroups:
     """Rows in a fixed order within their groups. Null is a group like any other."""
 
     sliced: DataFrame
+    borders: DataFrame
     order: Sequence[Column | str]
 
     @classmethod
@@ -39,7 +41,10 @@ class OrderedGroups:
         """
         group = F.struct(*by) if by else F.lit(0)
         tag = F.struct(group.alias("group"), F.spark_partition_id().alias("number"))
-        return cls(materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, tag)), order)
+        sliced = materialize(rows.repartitionByRange(*by, *order).withColumn(_SLICE, tag))
+        ends = F.array(F.min(_SLICE), F.max(_SLICE)).alias("ends")
+        borders = sliced.groupBy(f"{_SLICE}.number").agg(ends)
+        return cls(sliced, borders.select(F.explode("ends").alias(_SLICE)), order)
 
     @property
     def rows(self) -> DataFrame:
@@ -52,26 +57,28 @@ class OrderedGroups:
     def with_running_totals(self, **weights: Column) -> OrderedGroups:
         """Add ``<name>_before``, a weight's sum over the earlier rows, and ``<name>_total``."""
         within, across = self._within_slice(), _across_slices()
-        sums = self.sliced.groupBy(_SLICE).agg(
+        sums = self._at_borders().groupBy(_SLICE).agg(
             *(F.sum(weight).alias(name) for name, weight in weights.items())
         )
         whole_group = across.rowsBetween(*_ALL)
         carried = sums.select(
             _SLICE,
             *(_sum_before(F.col(name), across).alias(f"_carried_{name}") for name in weights),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights),
+            *(F.sum(name).over(whole_group).alias(f"_carried_all_{name}") for name in weights),
         )
-        before = {
-            f"{name}_before": F.col(f"_carried_{name}") + _sum_before(weight, within)
-            for name, weight in weights.items()
-        }
-        return self._extended(carried, before)
+        columns = {}
+        for name, weight in weights.items():
+            in_slice = F.sum(weight).over(within.rowsBetween(*_ALL))
+            columns[f"{name}_total"] = F.coalesce(f"_carried_all_{name}", in_slice)
+            columns[f"{name}_before"] = F.zeroifnull(f"_carried_{name}") + _sum_before(weight, within)
+        return self._extended(carried, columns)
 
     def with_rank(self, value: str, name: str) -> OrderedGroups:
         """Add the rank by ``value``, which leads the order. Ties share a rank and leave a gap.
 
         Later parts of the order only spread a large tie over slices. The rows at the head of such
-        a slice take their rank from the slice in which the tie began.
+        a slice take their rank from the slice in which the tie began. Ranks are meant for a few
+        large groups, which all lie at borders, so every group is summarised.
         """
         across = _across_slices()
         local_rank = F.rank().over(Window.partitionBy(_SLICE).orderBy(self.order[0]))
@@ -115,18 +122,23 @@ class OrderedGroups:
         return self._with_neighbour(value, name, F.lead, F.min_by)
 
     def _with_neighbour(self, value: Column, name: str, shift, at_edge) -> OrderedGroups:
-        edges = self.sliced.groupBy(_SLICE).agg(at_edge(value, F.struct(*self.order)).alias("edge"))
+        edge = at_edge(value, F.struct(*self.order)).alias("edge")
+        edges = self._at_borders().groupBy(_SLICE).agg(edge)
         carried = edges.select(_SLICE, shift("edge").over(_across_slices()).alias("_carried_edge"))
         neighbour = F.coalesce(shift(value).over(self._within_slice()), "_carried_edge")
         return self._extended(carried, {name: neighbour})
 
+    def _at_borders(self) -> DataFrame:
+        """The rows of each slice's first and last group. Two tags per slice are broadcast."""
+        return self.sliced.join(F.broadcast(self.borders), _SLICE, "semi")
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_SLICE).orderBy(*self.order)
 
     def _extended(self, carried: DataFrame, columns: dict[str, Column]) -> OrderedGroups:
         helpers = [name for name in carried.columns if name.startswith("_carried_")]
-        extended = self.sliced.join(carried, _SLICE).withColumns(columns).drop(*helpers)
-        return replace(self, sliced=extended)
+        joined = self.sliced.join(carried, _SLICE, "left")
+        return replace(self, sliced=joined.withColumns(columns).drop(*helpers))
 
 
 def _sum_before(weight: Column, window: WindowSpec) -> Column:
