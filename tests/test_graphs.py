@@ -7,9 +7,11 @@ from itertools import combinations, permutations
 import numpy as np
 import pytest
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, data_files
 from tests.made_up import frame
+from tests.shuffles import measured_shuffles
 from tillroll.operators import baskets, centrality, identity
+from tillroll.workspace import shared_folder
 
 # Small enough that many of the test's baskets count as large.
 TILE_PRODUCTS = 4
@@ -85,6 +87,25 @@ def test_products_that_are_all_alike_share_the_score_evenly(spark):
     assert_rows(ranked, [(name, 2, 1 / 3) for name in "abc"])
 
 
+def test_two_huge_overlapping_baskets_cost_no_square_and_leave_no_passes_behind(spark):
+    items = spark.range(40_000).selectExpr(
+        "string(id DIV 20000) AS order_id", "string(id - 5000 * (id DIV 20000)) AS product_id"
+    )
+    members = baskets.basket_members(items, items)
+    tables_before = {file.parent for file in data_files(shared_folder(spark)) if file.suffix}
+    with measured_shuffles(spark) as shuffles:
+        counts = centrality.copurchase_rank(members).groupBy("neighbours").count().collect()
+    assert_rows(counts, [(19_999, 30_000), (34_999, 5_000)])
+    assert max(shuffles.written) <= 3 * 40_000
+    tables = {file.parent for file in data_files(shared_folder(spark)) if file.suffix}
+    assert len(tables - tables_before) <= 2
+
+
+def test_page_rank_that_cannot_converge_is_an_error(members):
+    with pytest.raises(ArithmeticError):
+        centrality.copurchase_rank(members, damping=float("nan"))
+
+
 def test_identity_groups_follow_long_chains_and_shared_desks(spark):
     # The addresses are made up for the test.
     chain = [f"chain {number:03}" for number in random.Random(0).sample(range(200), 200)]

@@ -1,5 +1,6 @@
 """Accounts that belong together, found as the connected components of shared email addresses."""
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import folded
 from tillroll.operators.joins import lookup
-from tillroll.workspace import materialize, materialize_as_table
+from tillroll.workspace import ScratchTable, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,32 +20,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmically many passes, and a component is never gathered in one place.
     """
     leaders_by_pass = []
-    links = _both_ways(links)
-    for seed in count():
-        lowest = F.least(
-            *(
-                F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-                for end in ("node", "neighbour")
-            )
+    with ExitStack() as scratch:
+        for seed in count():
+            links = scratch.enter_context(ScratchTable(_both_ways(links)))
+            if leaders_by_pass and links.isEmpty():
+                break
+            leaders = _leaders(links, seed)
+            leaders_by_pass.append(leaders)
+            links = _relabelled(_relabelled(links, "node", leaders), "neighbour", leaders)
+        labels = leaders_by_pass.pop()
+        for leaders in reversed(leaders_by_pass):
+            labels = _relabelled(leaders, "component", labels)
+        return materialize(labels)
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours hashes lowest under ``seed``."""
+    lowest = F.least(
+        *(
+            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+            for end in ("node", "neighbour")
         )
-        leaders = links.groupBy("node").agg(F.min(lowest)["id"].alias("component"))
-        leaders_by_pass.append(leaders)
-        links = _both_ways(_relabelled(_relabelled(links, "node", leaders), "neighbour", leaders))
-        if links.isEmpty():
-            break
-    labels = leaders_by_pass.pop()
-    for leaders in reversed(leaders_by_pass):
-        labels = _relabelled(leaders, "component", labels)
-    return labels
+    )
+    return links.groupBy("node").agg(F.min(lowest)["id"].alias("component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    """The distinct links between different nodes, once in each direction, materialized."""
+    """The distinct links between different nodes, once in each direction."""
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     proper = links.where(F.col("node") != F.col("neighbour"))
-    return materialize_as_table(
-        proper.select(F.inline(F.array(F.struct("node", "neighbour"), back))).distinct()
-    )
+    return proper.select(F.inline(F.array(F.struct("node", "neighbour"), back))).distinct()
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -72,7 +77,6 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     labels = connected_components(lookup(uses, shared, "address").select("node", "neighbour"))
-    labels = materialize(labels)
     groups = labels.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
