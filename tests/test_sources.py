@@ -35,6 +35,30 @@ def test_every_line_of_a_ragged_file_gives_one_record(spark, tmp_path):
     )
 
 
+def test_a_line_of_tabs_is_a_header_or_a_record_like_any_other(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(" \n\t\nr1,o1\n\t\n")
+    found = scan_export_files(spark, str(tmp_path), RETURNS).select("return_id", "order_id")
+    assert_rows(found, [("r1", "o1"), ("\t", None)])
+
+
+def test_a_file_that_many_tasks_read_loses_only_its_header(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    sizes = {"large.csv": 400, "small.csv": 9, "tiny.csv": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("\n".join(["0", *map(str, range(size))]))
+    found = scan_export_files(spark, str(tmp_path), RETURNS).select("file_name", "return_id")
+    assert_rows(found, [(name, str(n)) for name, size in sizes.items() for n in range(size)])
+
+
+def test_files_of_any_name_can_be_kept_in_folders_named_after_them(spark, tmp_path):
+    names = ["_late.csv", ".x.csv", "orders 10:30.csv", "a=1+2%41.csv"]
+    files = frame(spark, "file_name string, value string", [(name, "id\nr1") for name in names])
+    files.write.partitionBy("file_name").text(f"{tmp_path}/files")
+    found = scan_export_files(spark, f"{tmp_path}/files", RETURNS).select("file_name", "return_id")
+    assert_rows(found, [(name, "r1") for name in names])
+
+
 def test_a_csv_folder_reads_back_as_written_and_is_replaced_whole(spark, tmp_path):
     schema = "text string, day date, amount double, flag boolean"
     texts = [" padded ", "", None, 'a, "b" \\ c\\', "two\nlines\r\n", "#é😀", "x" * 100_000]

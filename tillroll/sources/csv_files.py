@@ -1,5 +1,9 @@
 """CSV in and out: comma-separated UTF-8 with a header, double quotes and backslash escapes."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,20 +20,54 @@ _UNUSED_NULL_SPELLING = "\x00null\x00"
 def read_export(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """Read a CSV export, a file or a folder of files, as text: one row for every record.
 
-    A record never spans lines, so a large file is read by many tasks.
+    A record never spans lines, so a large file is read by many tasks. This is Spark's own reader,
+    which takes a line of tabs or other control characters for blank; ``export_records`` does not.
     """
     return spark.read.schema(source.text_schema).options(**EXPORT_OPTIONS).csv(path)
 
 
 def file_name() -> Column:
-    """The name, without folder, of the file that a row is being read from."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    """The name, without folder, of the file that a row is being read from.
+
+    Spark passes over files whose names begin with ``_`` or ``.``, and fails on a ``:``. Any file may
+    therefore be kept in a folder ``file_name=<name>`` instead, escaped as a partition value is.
+    """
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/", 1)
+    own_name = unescaped(F.col("_metadata.file_name"))
+    return F.when(folder != "", unescaped(unescaped(folder))).otherwise(own_name).alias("file_name")
 
 
 def scan_export_files(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """Like ``read_export``, with each record's file name in front."""
-    return read_export(spark, folder, source).select(file_name(), *source.columns)
+    """The ``export_records`` of all files below ``folder``, however ragged they are."""
+    return export_records(spark.read.text(folder, recursiveFileLookup=True), source)
+
+
+def export_records(lines: DataFrame, source: Source) -> DataFrame:
+    """The records in a text scan or stream of CSV files, each with its ``file_name`` in front.
+
+    Lines that are empty or all spaces are skipped, and then each file's first line, its header.
+    Every other line gives a record. Large files are still read by many tasks.
+    """
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task gets a file's lines in order, but no expression on a stream can tell the first."""
+        previous = pa.array([0], pa.int64())
+        for batch in filter(len, batches):
+            file = batch["opened_file"]
+            same_file = pc.equal(file, pa.concat_arrays([previous, file[:-1].fill_null(0)]))
+            yield batch.filter(same_file.fill_null(True))
+            previous = file[-1:].fill_null(0)
+
+    at_start = F.col("_metadata.file_block_start") == 0
+    opened_file = F.when(at_start, F.xxhash64("_metadata.file_path")).alias("opened_file")
+    written = lines.where(F.trim("value") != "").select(file_name(), "value", opened_file)
+    fields = F.from_csv("value", source.text_schema.toDDL(), {"mode": "PERMISSIVE"})
+    records = written.mapInArrow(without_headers, written.schema)
+    return records.select("file_name", fields.alias("fields")).select("file_name", "fields.*")
 
 
 def store_csv(rows: DataFrame, path: str, trim: bool = False) -> DataFrame:
