@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import union_all
 from tillroll.sources import folders
+from tillroll.streaming.history import clustered
 from tillroll.workspace import cached, run_together, unless_configured
 
 # State grows with the history, so it is kept on disk, and each batch uploads only its changes.
@@ -33,6 +34,7 @@ class BatchTable:
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if self.partition_by:
@@ -42,12 +44,13 @@ class BatchTable:
                 self.path, mode="overwrite", partitionBy=[*self.partition_by, "batch_id"]
             )
         else:
-            writer = rows.hint("rebalance").write
-            writer.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+            rows = clustered(rows, self.cluster_by) if self.cluster_by else rows.hint("rebalance")
+            rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+            folders.touch(self.spark, self._marker(batch_id))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before a given one."""
-        rows = self._with_batch_ids()
+    def read(self, before: int | None = None, after: int = -1) -> DataFrame:
+        """The rows of all batches, or of those before and after given ones."""
+        rows = self._with_batch_ids().where(F.col("batch_id") > after)
         return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
     def latest_rows(self, *keys: str) -> DataFrame:
@@ -58,15 +61,25 @@ class BatchTable:
 
     def latest_batch(self, before: int | None = None) -> DataFrame:
         """For a table that each batch writes in full: the newest version, or newest before one."""
-        written = [int(path.rpartition("=")[2]) for path in folders.children(self.spark, self.path)]
-        for batch_id in sorted(written, reverse=True):
-            path = f"{self.path}/batch_id={batch_id}"
-            if (before is None or batch_id < before) and self._is_complete(path):
-                return self.spark.read.schema(self.schema).parquet(path)
-        return self.read().limit(0)
-
-    def _is_complete(self, path: str) -> bool:
-        return not folders.exists(self.spark, f"{path}/_temporary")
+        return self.batch(self.latest_batch_id(before))
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one complete batch; none for -1."""
+        paths = [f"{self.path}/batch_id={batch_id}"] if batch_id >= 0 else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def latest_batch_id(self, before: int | None = None) -> int:
+        """The newest batch, or newest before one, whose write has ended; -1 if there is none."""
+        begun = [int(path.rpartition("=")[2]) for path in folders.children(self.spark, self.path)]
+        for batch_id in sorted(begun, reverse=True):
+            wanted = before is None or batch_id < before
+            if wanted and folders.exists(self.spark, self._marker(batch_id)):
+                return batch_id
+        return -1
+
+    def _marker(self, batch_id: int) -> str:
+        """Written after a batch's files, whichever way the committer puts those in place."""
+        return f"{self.path}/batch_id={batch_id}/_COMPLETE"
 
     def _with_batch_ids(self) -> DataFrame:
         paths = [self.path] if folders.exists(self.spark, self.path) else []
@@ -86,8 +99,10 @@ class StreamJob:
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
         self.spark, self.folder, self.interval = spark, folder, interval
 
-    def _table(self, name: str, schema: str, *partition_by: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def _table(
+        self, name: str, schema: str, *partition_by: str, cluster_by: str | None = None
+    ) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by, cluster_by)
 
     def _writes(self, batch_id: int, **batches: DataFrame) -> Writes:
         """What a batch writes to each table, given each stream's new rows and earlier batches."""

@@ -9,8 +9,9 @@ from tillroll.operators.enrichment import ORDER_PARTITIONS, enrich_orders, with_
 from tillroll.operators.ingest import rejected_rows
 from tillroll.sources.schemas import ORDERS
 from tillroll.streaming.arrivals import first_arrivals
+from tillroll.streaming.history import clustered, concerning
 from tillroll.streaming.job import BatchTable, StreamJob, Writes
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize_as_table
 
 _ORDER_VALUES = (
     "order_date date, status string, total_amount double, discount_pct double,"
@@ -60,13 +61,14 @@ class OrderEnrichment(StreamJob):
 
     def start(self, raw_orders: DataFrame, customers: DataFrame) -> StreamingQuery:
         """The cleaned ``customers`` are fixed; they are computed once, not in every batch."""
-        self._customers = materialize(customers)
+        self._customers = materialize_as_table(clustered(customers, "customer_id"))
         return self._start(
             orders=first_arrivals(raw_orders, ORDERS), rejected=rejected_rows(raw_orders, ORDERS)
         )
 
     def _writes(self, batch_id: int, orders: DataFrame, rejected: DataFrame) -> Writes:
-        enriched = with_order_partitions(enrich_orders(orders, self._customers))
+        customers = concerning(orders, self._customers, "customer_id")
+        enriched = with_order_partitions(enrich_orders(orders, customers))
         return {self.dataset: enriched, self.quarantine: rejected}
 
 

@@ -8,6 +8,7 @@ from tillroll.functions.money import net_amount
 from tillroll.operators.joins import lookup
 from tillroll.sources.schemas import ORDERS, RETURNS
 from tillroll.streaming.arrivals import first_arrivals
+from tillroll.streaming.history import concerning
 from tillroll.streaming.job import BatchTable, StreamJob, Writes
 
 _REFUND = "order_id string, return_id string, return_date date, refund_amount double"
@@ -36,11 +37,12 @@ class RefundAlerts(StreamJob):
         )
 
     def _writes(self, batch_id: int, refunds: DataFrame, payments: DataFrame) -> Writes:
-        all_refunds = self._table("refunds", _REFUND)
-        all_payments = self._table("payments", f"order_id string, {_PAYMENT}")
-        payments_so_far = all_payments.read(before=batch_id).unionByName(payments)
-        new_pairs = lookup(refunds, payments_so_far, "order_id").unionByName(
-            lookup(all_refunds.read(before=batch_id), payments, "order_id")
+        all_refunds = self._table("refunds", _REFUND, cluster_by="order_id")
+        all_payments = self._table("payments", f"order_id string, {_PAYMENT}", cluster_by="order_id")
+        earlier_payments = concerning(refunds, all_payments.read(before=batch_id), "order_id")
+        earlier_refunds = concerning(payments, all_refunds.read(before=batch_id), "order_id")
+        new_pairs = lookup(refunds, earlier_payments.unionByName(payments), "order_id").unionByName(
+            lookup(earlier_refunds, payments, "order_id")
         )
         return {
             all_refunds: refunds,
