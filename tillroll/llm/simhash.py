@@ -72,26 +72,29 @@ def near_links(fingerprints: DataFrame, radius: int = 3, bucket_size: int = 512)
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 1:
         raise ValueError(f"the radius must be 0 to {MAX_RADIUS}, and a bucket must hold something")
-    spark = fingerprints.sparkSession
     crowded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("parent"))
-    parents, links = [0], []
+    # With a handful of free bits, a mask may fix nothing new. Its buckets are small anyway.
+    too_large = (F.col("count") > bucket_size) & F.col("bucket.divisible")
+    parents, buckets = [0], []
     while parents:
-        masks = [(parent, mask) for parent in parents for mask in covering_masks(radius, parent)]
-        value = F.col("fingerprint").bitwiseAND(F.col("mask"))
-        # With a handful of free bits, a mask may fix nothing new. Its buckets are small anyway.
-        bucket = F.struct("mask", value.alias("value"), F.expr("mask != parent").alias("divisible"))
-        members = lookup(crowded, spark.createDataFrame(masks, "parent long, mask long"), "parent")
-        members = members.select(bucket.alias("bucket"), "fingerprint")
+        members = _in_buckets(crowded, {mask: covering_masks(radius, mask) for mask in parents})
         sizes = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-        too_large = (F.col("count") > bucket_size) & F.col("bucket.divisible")
         members = materialize(lookup(narrowed_to(members, sizes, "bucket"), sizes, "bucket"))
         small = members.where(~too_large).groupBy("bucket")
-        links.append(small.agg(F.collect_set("fingerprint").alias("members")).select("members"))
-        crowded = members.where(too_large).select("fingerprint", F.col("bucket.mask").alias("parent"))
-        crowded = crowded.distinct()
-        parents = [row[0] for row in sizes.where(too_large).select("bucket.mask").distinct().collect()]
+        buckets.append(small.agg(F.collect_set("fingerprint").alias("members")).drop("bucket"))
+        parent = F.col("bucket.mask").alias("parent")
+        crowded = members.where(too_large).select("fingerprint", parent).distinct()
+        parents = [row.parent for row in sizes.where(too_large).select(parent).distinct().collect()]
     spanning = partial(_spanning_links, radius=radius)
-    return map_chunks(union_all(links), spanning, "node long, neighbour long", sized_by="members")
+    return map_chunks(union_all(buckets), spanning, "node long, neighbour long", sized_by="members")
+
+
+def _in_buckets(fingerprints: DataFrame, masks: dict[int, list[int]]) -> DataFrame:
+    """Each ``fingerprint`` with its ``bucket`` under every mask listed for its ``parent`` mask."""
+    entries = (f"{parent}L, array({'L, '.join(map(str, masks[parent]))}L)" for parent in masks)
+    mask = F.explode(F.expr(f"map({', '.join(entries)})[parent]"))
+    bucket = F.expr("struct(mask, fingerprint & mask AS value, mask != parent AS divisible)")
+    return fingerprints.withColumn("mask", mask).select(bucket.alias("bucket"), "fingerprint")
 
 
 def _spanning_links(chunk: pa.RecordBatch, radius: int) -> dict:
