@@ -86,15 +86,18 @@ def _edge_blocks(chunk: pa.RecordBatch, k: int, buckets: int) -> dict:
         edges[name] = chunk[name].to_numpy()[text]
 
     number, _ = arrays.numbered(hashes)
-    is_first = np.diff(np.maximum.accumulate(number), prepend=-1) > 0
-    first = np.flatnonzero(is_first)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
     again = np.flatnonzero(text != text[first[number]])
-    _, once = np.unique(text[again] * len(first) + number[again], return_index=True)
-    again = again[np.sort(once)]
-    settled = _joined_up(_steps(edges[again], edges[first[number[again]]]))
-
-    bucket = (hashes[first] >> np.uint64(32)).astype(np.int64) % buckets
-    by_bucket = np.sort(bucket << 32 | first)
+    _, once_per_text = np.unique(text[again] * len(first) + number[again], return_index=True)
+    again = again[np.sort(once_per_text)]
+    source = first[number[again]]
+    # Another text under the same id is not earlier, so an edge shared with it is not settled yet.
+    is_later = edges["doc_id"][again] > edges["doc_id"][source]
+    settled = _joined_up(_steps(edges[again[is_later]], edges[source[is_later]]))
+    sent = np.concatenate([first, again[~is_later]])
+
+    bucket = (hashes[sent] >> np.uint64(32)).astype(np.int64) % buckets
+    by_bucket = np.sort(bucket << 32 | sent)
     used, sizes = np.unique(by_bucket >> 32, return_counts=True)
     cuts = arrays.bounds_of(np.append(sizes, 0)) * EDGE.itemsize
     return {

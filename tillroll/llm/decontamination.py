@@ -35,8 +35,8 @@ class Search:
     """What makes a seed, and what makes a match.
 
     A seed's ``chance`` is the product of its words' rates in the whole corpus, so an item does not
-    lose its seeds by being copied often. A seed that more than ``max_items`` items share is
-    boilerplate. Every item keeps its ``min_seeds`` rarest seeds regardless.
+    lose its seeds by being copied often. Every item keeps at least its ``min_seeds`` rarest. A run
+    that more than ``max_items`` items share is boilerplate, and seeds only an item with no other.
 
     A match scores as much as an exact copy of ``min_share`` of the item would, but never needs less
     than one of ``min_words`` or more than one of ``sure_words``. A shorter item must be whole.
@@ -178,19 +178,21 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame
         .agg(F.exp(F.sum("log_rate")).alias("chance"), F.count("*").alias("known_words"))
         .where(F.col("known_words") == search.seed_words)
     )
+    length = F.size("words").alias("length")
     runs = (
-        items.select("item", F.size("words").alias("length"), F.posexplode("runs").alias("offset", "seed"))
-        .join(possible, ["item", "offset"])
-        .groupBy("item", "length", "seed", "chance")
+        items.select("item", length, F.posexplode("runs").alias("offset", "seed"))
+        .groupBy("item", "length", "seed")
         .agg(F.min("offset").alias("offset"))
     )
     sharing = runs.groupBy("seed").agg((F.count("*") > search.max_items).alias("boilerplate"))
     of_item = Window.partitionBy("item")
-    rarity_rank = F.row_number().over(of_item.orderBy("boilerplate", "chance", "offset"))
-    rare = ~F.col("boilerplate") & (F.col("chance") <= search.max_chance)
+    rarest = F.row_number().over(of_item.orderBy("chance", "offset")) <= search.min_seeds
     return (
         lookup(runs, sharing, "seed")
-        .withColumn("chosen", rare | (rarity_rank <= search.min_seeds))
+        .withColumn("usable", ~F.col("boilerplate") | F.bool_and("boilerplate").over(of_item))
+        .where("usable")
+        .join(possible, ["item", "offset"])
+        .withColumn("chosen", rarest | (F.col("chance") <= search.max_chance))
         .where("chosen")
         .select("seed", "item", "offset", "length", F.count("*").over(of_item).alias("n_seeds"))
     )
