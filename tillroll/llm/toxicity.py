@@ -1,5 +1,6 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,16 +24,18 @@ from tillroll.llm.toxicity_features import (
     distinct_words,
 )
 from tillroll.llm.words import Words
-from tillroll.workspace import ScratchTable, materialize
+from tillroll.operators.joins import union_all
+from tillroll.workspace import ScratchTable, materialize, run_together
 
 THRESHOLD = 0.7
 FOLDS = 4
-CALIBRATION_FOLD = 0
 # A learned term is so many times likelier in a toxic text than in another.
-MIN_LIFT = 16
+MIN_LIFT = 8
 MAX_TERMS = 50_000
 LONGEST_TERM = 40
-FAMILY_SHINGLE_WORDS = 5
+FAMILY_SHINGLE_WORDS = 3
+# A leaf needs more examples the more there are, up to this many, so that a wrong label gets none.
+MAX_LEAF_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class ToxicityModel:
 
     base_rate: float
     lexicon: Lexicon | None = None
-    trees: GBTClassificationModel | None = None
+    boosters: Sequence[GBTClassificationModel] = ()
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
@@ -57,10 +60,10 @@ class ToxicityModel:
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         row = F.struct("*").alias("row")
-        if self.trees is None:
+        if not self.boosters:
             return docs.select(row, F.lit(self.base_rate).alias("score"))
         described = docs.select(row, _features(self.lexicon, F.lit(-1)))
-        return self.calibration.transform(_with_vote(described, self.trees))
+        return self.calibration.transform(_with_vote(described, self.boosters))
 
 
 def fit_toxicity(
@@ -72,11 +75,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon, trees and a calibration from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``max_examples`` labelled ids are used, chosen by hash. A quarter of the examples are
-    kept from the trees, to calibrate them. Labels with a null in either column, or without a
-    document, are skipped. An id with several labels is toxic if any says so, and of several texts
-    under one id, one is used. With fewer than two kinds of example, every text scores the share of
-    toxic ones, or 0 if there is none at all.
+    At most ``max_examples`` labelled ids are used, chosen by hash. They are dealt into four
+    folds, and a lexicon and a booster are fitted without each. The calibration is fitted to the
+    votes on the folds that were left out, and new texts get the boosters' mean vote.
+
+    Labels with a null in either column, or without a document, are skipped. An id with several
+    labels is toxic if any says so, and of several texts under one id, one is used. Without both
+    kinds of example, every text scores the share of toxic ones, or 0 if there is none at all.
     """
     with ScratchTable(_examples(docs, labels, max_examples)) as examples:
         counts = examples.groupBy("fold", "label").count().collect()
@@ -88,13 +93,21 @@ def fit_toxicity(
         # The sample is bounded, and one sorted partition makes the fit repeatable.
         described = materialize(described.repartition(1).sortWithinPartitions("family", "label"))
 
-    for_trees = described.where(F.col("fold") != CALIBRATION_FOLD)
-    for_calibration = described.where(F.col("fold") == CALIBRATION_FOLD)
-    if len({(fold == CALIBRATION_FOLD, label) for fold, label, _ in counts}) < 4:
-        for_trees = for_calibration = described
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, maxBins=128, seed=0)
-    trees = booster.fit(for_trees)
-    return ToxicityModel(base_rate, lexicon, trees, _calibrate(_with_vote(for_calibration, trees)))
+    def boost_without(fold: int) -> GBTClassificationModel:
+        both_kinds_remain = {row.label for row in counts if row.fold != fold} == {0, 1}
+        training = described.where(F.col("fold") != fold) if both_kinds_remain else described
+        # Each split chooses among half of the features, so that the trees do not all lean on one.
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, featureSubsetStrategy="0.5")
+        leaf_rows = min(1 + sum(n for *_, n in counts) // 150, MAX_LEAF_ROWS)
+        booster.setParams(stepSize=0.3, maxBins=128, minInstancesPerNode=leaf_rows, seed=fold)
+        return booster.fit(training)
+
+    boosters = run_together(docs.sparkSession, [partial(boost_without, f) for f in range(FOLDS)])
+    unseen_votes = union_all(
+        _with_vote(described.where(F.col("fold") == fold), [booster])
+        for fold, booster in enumerate(boosters)
+    )
+    return ToxicityModel(base_rate, lexicon, boosters, _calibrate(unseen_votes))
 
 
 def _features(lexicon: Lexicon, fold: Column) -> Column:
@@ -102,8 +115,13 @@ def _features(lexicon: Lexicon, fold: Column) -> Column:
     return array_to_vector(describe(readable_text(), fold)).alias("features")
 
 
-def _with_vote(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(described).withColumn("vote", vector_to_array("probability")[1])
+def _with_vote(described: DataFrame, boosters: Sequence[GBTClassificationModel]) -> DataFrame:
+    """Add ``vote``, the mean of the boosters' uncalibrated probabilities."""
+    voted = described.withColumn("vote", F.lit(0.0))
+    for booster in boosters:
+        vote = F.col("vote") + vector_to_array("probability")[1] / len(boosters)
+        voted = booster.transform(voted).select(*described.columns, vote.alias("vote"))
+    return voted
 
 
 def _calibrate(voted: DataFrame) -> IsotonicRegressionModel:
@@ -160,7 +178,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     summed = [F.sum(name).alias(name) for name in cells]
     totals = by_word.agg(*summed).first()
 
-    def evidence(left_out: int | None) -> Column:
+    def evidence(left_out: int) -> Column:
         """The log-likelihood ratio of a term's own share of toxic uses against that of all words."""
         uses, all_uses = [], []
         for label in (0, 1):
@@ -182,11 +200,11 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
         .agg(*summed)
-        .select("term", F.array(*map(evidence, [*range(FOLDS), None])).alias("evidence"))
+        .select("term", F.array(*map(evidence, range(FOLDS))).alias("evidence"))
         .where(F.array_max("evidence") >= min(EVIDENCE_TIERS.values()))
         .orderBy(F.array_max("evidence").desc(), "term")
         .limit(MAX_TERMS)
         .collect()
     )
-    columns = np.array([row.evidence for row in learned], np.float32).reshape(-1, FOLDS + 1)
-    return Lexicon([row.term for row in learned], columns)
+    by_fold = np.array([row.evidence for row in learned], np.float32).reshape(-1, FOLDS)
+    return Lexicon([row.term for row in learned], np.column_stack([by_fold, by_fold.mean(axis=1)]))

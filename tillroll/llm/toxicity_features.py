@@ -14,7 +14,7 @@ SEED_LEXICONS = {
     "insult": "dumb dumbass fool idiot idiots imbecile jerk loser losers moron morons pathetic"
     " scum stupid ugly worthless",
     "profanity": "ass asshole bastard bitch bullshit crap damn dick fuck fucking piss shit",
-    "threat": "die hate kill murder punch shoot stab strangle",
+    "threat": "hate kill murder punch shoot stab strangle",
 }
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
@@ -50,10 +50,11 @@ FEATURES = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Learned ``terms``, with a column of ``evidence`` for each fold and a last one for all rows.
+    """Learned ``terms``, with a column of ``evidence`` for each fold and a last with their mean.
 
     A fold's column is learned without that fold. Training texts are described by their fold's
     column, so that the trees see the lexicon work as it will on texts that it has never met.
+    Other texts are described by the mean, which is on the same scale.
     """
 
     terms: list[str]
