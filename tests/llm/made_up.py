@@ -24,8 +24,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "row document variant words position count score features label fingerprint ids paths cut n_words"
-    " start end bucket prediction probability matches kept"
+    "row document variant words position count score features label fingerprint ids paths cut"
+    " n_words start end bucket prediction probability matches kept"
 ).split()
 
 

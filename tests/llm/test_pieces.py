@@ -29,7 +29,9 @@ def test_any_text_gets_the_ids_of_the_library(texts):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999) | st.just(28_705)), max_size=6))
+@given(
+    st.lists(st.lists(st.integers(0, 280) | st.integers(0, 31_999) | st.just(28_705)), max_size=6)
+)
 def test_any_ids_get_the_text_of_the_library(lists):
     found = pieces.decode_ids(pa.array(lists, pa.list_(pa.int32())), MODEL)
     assert found.to_pylist() == [LIBRARY.decode(ids) for ids in lists]

@@ -46,7 +46,11 @@ def plain_measures(text: str, byte_level) -> tuple:
 
 
 def test_measures_of_odd_rows(spark, vocabularies):
-    rows = [(0, "a b c x a b c\n \nsame\n \nsame\nsame\r\nsame"), (1, "a a a a <#> a|b"), *odd_documents()]
+    rows = [
+        (0, "a b c x a b c\n \nsame\n \nsame\nsame\r\nsame"),
+        (1, "a a a a <#> a|b"),
+        *odd_documents(),
+    ]
     judged = quality.judge_quality(documents(spark, rows), vocabularies)
     expected = [(n, *plain_measures(text or "", vocabularies.byte_level)) for n, text in rows]
     assert_rows(judged.select("doc_id", *COUNTS, *quality.RULES), expected)
@@ -64,7 +68,9 @@ def test_each_text_is_held_to_the_bands_of_its_language_or_else_its_script(spark
     def cyrillic(seed: int) -> str:
         return prose(seed, 80).translate(CYRILLIC)
 
-    rows = [(0, prose(n, 80), "latin") for n in range(40)] + [(0, cyrillic(n), "other") for n in range(40)]
+    rows = [
+        (0, prose(n, 80), "latin") for n in range(40)
+    ] + [(0, cyrillic(n), "other") for n in range(40)]
     rows += [(0, cyrillic(50), None), (0, prose(50, 80), "rare")]
     # Deliberately spoiled: text decoded with the wrong encoding, and text strewn with pictures.
     garbled = cyrillic(51).encode().decode("latin-1")

@@ -52,7 +52,9 @@ def test_some_mask_ignores_any_bits_within_the_radius(radius):
         masks = simhash.covering_masks(radius, fixed)
         free = [1 << place for place in range(64) if not fixed >> place & 1]
         assert all(mask & fixed == fixed for mask in masks)
-        assert all(any(not mask & sum(bits) for mask in masks) for bits in combinations(free, radius))
+        assert all(
+            any(not mask & sum(bits) for mask in masks) for bits in combinations(free, radius)
+        )
 
 
 @pytest.mark.parametrize("radius", range(simhash.MAX_RADIUS + 1))

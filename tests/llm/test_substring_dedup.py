@@ -66,7 +66,9 @@ def test_colliding_tags_neither_add_nor_hide_a_repeat(spark, monkeypatch):
 def test_a_passage_is_one_path_between_its_junctions(spark):
     texts = [(1, 0, prose(1, 40)), (2, 0, f"a b c {prose(1, 40)} d")]
     texts = frame(spark, "doc_id long, variant long, text string", texts)
-    paths = de_bruijn.compact_paths(de_bruijn.repeated_edges(texts.repartitionByRange(2, "doc_id"), 13))
+    paths = de_bruijn.compact_paths(
+        de_bruijn.repeated_edges(texts.repartitionByRange(2, "doc_id"), 13)
+    )
     assert_rows(paths.select("doc_id", "source_id", "shift", "start", "end"), [(2, 1, -3, 3, 31)])
 
 
@@ -74,7 +76,9 @@ def test_what_stays_keeps_its_layout_and_its_columns(spark):
     docs = documents(spark, [(1, "b c d"), (2, " a\tb  c d\ne \n f"), (3, None)])
     cut = remove_repeated_spans(docs, window=3)
     assert cut.columns == [*docs.columns, "n_removed", "removed_spans"]
-    assert_rows(cut.select("text", "variant"), [(t, "variant") for t in ("b c d", " a\te \n f", None)])
+    assert_rows(
+        cut.select("text", "variant"), [(t, "variant") for t in ("b c d", " a\te \n f", None)]
+    )
 
 
 def test_a_large_group_of_copies_shuffles_paths_and_not_windows(spark):

@@ -1,4 +1,4 @@
-"""Toxicity on held-out labels. The rude texts and the invented insults are made up for the tests."""
+"""Toxicity on held-out labels. The rude texts and their insults are made up for the tests."""
 
 import os
 import random
@@ -26,7 +26,9 @@ def fit(spark, partitions: int):
     rows = [(n, rude(n) if n % 5 == 0 else prose(n, 63)) for n in range(300)]
     labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 0) for n, _ in odd_documents()]
     labels += [(0, 0), (1, None), (None, 1), (999_999, 1)]
-    return fit_toxicity(documents(spark, rows + odd_documents(), partitions), frame(spark, LABELS, labels))
+    return fit_toxicity(
+        documents(spark, rows + odd_documents(), partitions), frame(spark, LABELS, labels)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +62,9 @@ def test_odd_rows_get_a_score_that_depends_on_the_text_alone(spark, model):
     scored = model.score(documents(spark, rows)).collect()
     assert_rows([(row.doc_id, row.text) for row in scored], rows)
     assert all(0 <= row.score < 0.7 for row in scored)
-    assert len({(row.text or "", row.score) for row in scored}) == len({text or "" for _, text in rows})
+    assert len(
+        {(row.text or "", row.score) for row in scored}
+    ) == len({text or "" for _, text in rows})
 
 
 def test_the_fit_does_not_depend_on_the_partitioning(spark, model):

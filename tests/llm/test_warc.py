@@ -59,13 +59,19 @@ def test_odd_pages_come_back_as_they_were(spark, tmp_path):
     rows += [(None, None, "twice")] * 2
     folder = tmp_path / "a folder, 100%"
     index = write(spark, rows, folder)
-    records = warc.read_warc(spark, str(folder)).join(index, ["record_id", "file", "offset", "length"])
+    records = warc.read_warc(spark, str(folder)).join(
+        index, ["record_id", "file", "offset", "length"]
+    )
     url = "https://example.com/%C3%A9%20%0D%0AA:%20b"
     assert_rows(
         records.select("page_id", "url", F.col("payload").cast("string")),
-        [(n, url, text or "") for n, text in enumerate(texts)] + [(None, "about:blank", "twice")] * 2,
+        [
+            (n, url, text or "") for n, text in enumerate(texts)
+        ] + [(None, "about:blank", "twice")] * 2,
+    )
+    assert all(
+        gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir()
     )
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir())
 
 
 def test_writing_again_gives_the_same_files(spark, tmp_path):
@@ -77,7 +83,11 @@ def test_writing_again_gives_the_same_files(spark, tmp_path):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(0, 1_500), st.integers(0, 400), st.binary(max_size=20) | st.just(b"\x1f\x8b\x08" * 6_000))
+@given(
+    st.integers(0, 1_500),
+    st.integers(0, 400),
+    st.binary(max_size=20) | st.just(b"\x1f\x8b\x08" * 6_000),
+)
 def test_members_cover_a_damaged_file_and_untouched_records_stay_readable(start, dropped, added):
     records = [pack_record({}, prose(n, 30).encode(), 1) for n in range(6)]
     whole = b"".join(records)

@@ -28,7 +28,8 @@ def _elements(value: Column, path: str = "$") -> Column:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    empty = F.lit("")
+    return F.struct(F.coalesce(role, empty).alias("role"), F.coalesce(text, empty).alias("text"))
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,9 @@ class Messages:
     def _turn(self, message: Column) -> Column:
         role = _string(message, self.role)
         renamed = (F.when(role == alias, name) for alias, name in self.aliases.items())
-        parts = F.transform(_elements(message, f"$.{self.text}"), lambda part: _string(part, "text"))
+        parts = F.transform(
+            _elements(message, f"$.{self.text}"), lambda part: _string(part, "text")
+        )
         text = F.coalesce(F.array_join(parts, ""), _string(message, self.text))
         return _turn(F.coalesce(*renamed, role), text)
 
@@ -91,8 +94,15 @@ LAYOUTS: Layouts = {
         Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     ),
     "parts": (Messages("contents", "role", "parts", {"model": "assistant"}),),
-    "instruction": (SYSTEM_PROMPT, Said("user", "instruction", "input"), Said("assistant", "output")),
-    "instruction_with_context": (Said("user", "instruction", "context"), Said("assistant", "response")),
+    "instruction": (
+        SYSTEM_PROMPT,
+        Said("user", "instruction", "input"),
+        Said("assistant", "output"),
+    ),
+    "instruction_with_context": (
+        Said("user", "instruction", "context"),
+        Said("assistant", "response"),
+    ),
     "completion": (SYSTEM_PROMPT, Said("user", "prompt"), Said("assistant", "completion")),
     "response": (SYSTEM_PROMPT, Said("user", "prompt"), Said("assistant", "response")),
     "question": (SYSTEM_PROMPT, Said("user", "question", "context"), Said("assistant", "answer")),
@@ -107,7 +117,9 @@ def field_paths(value: Column, depth: int = PATH_DEPTH) -> Column:
 
     def through(entry: Column) -> Column:
         name, inner = entry["key"], entry["value"]
-        in_list = F.flatten(F.transform(_elements(inner), lambda each: field_paths(each, depth - 1)))
+        in_list = F.flatten(
+            F.transform(_elements(inner), lambda each: field_paths(each, depth - 1))
+        )
         return F.concat(
             F.array(name),
             prefixed(F.concat(name, F.lit(".")), field_paths(inner, depth - 1)),
@@ -115,26 +127,29 @@ def field_paths(value: Column, depth: int = PATH_DEPTH) -> Column:
         )
 
     fields = F.try_variant_get(value, "$", "map<string, variant>")
-    paths = F.flatten(F.transform(F.map_entries(fields), through)) if depth > 1 else F.map_keys(fields)
+    paths = F.flatten(
+        F.transform(F.map_entries(fields), through)
+    ) if depth > 1 else F.map_keys(fields)
     return F.coalesce(F.sort_array(F.array_distinct(paths)), F.array())
 
 
 def schema_catalogue(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each ``fingerprint`` of the column ``record``, with ``paths``, ``n_records`` and ``layout``.
 
-    A layout fits if the schema has all the paths that it needs. Where none does, ``layout`` is null:
-    those rows show which layouts are still to be declared.
+    A layout fits if the schema has all the paths that it needs. Where none does, ``layout`` is
+    null: those rows show which layouts are still to be declared.
     """
 
     def fits(name: str) -> Column:
         needed = F.array(*(F.lit(path) for part in layouts[name] for path in part.paths()))
         return F.when(F.size(F.array_except(needed, "paths")) == 0, name)
 
+    layout = F.coalesce(*map(fits, layouts))
     return (
         records.select(F.try_parse_json("record").alias("parsed"))
         .groupBy(field_paths(F.col("parsed")).alias("paths"))
         .agg(F.count("*").alias("n_records"))
-        .select(F.xxhash64("paths").alias("fingerprint"), "*", F.coalesce(*map(fits, layouts)).alias("layout"))
+        .select(F.xxhash64("paths").alias("fingerprint"), "*", layout.alias("layout"))
     )
 
 
@@ -144,28 +159,33 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     These replace columns of the same names. A missing or null role or text is empty. A record that
     is null, is not JSON or fits no layout keeps its row, with a null layout and null turns.
     """
-    catalogue = materialize_as_table(schema_catalogue(records, layouts).select("fingerprint", "layout"))
+
+    def mapped(name: str) -> Column:
+        turns = F.concat(*(part.turns(F.col("parsed")) for part in layouts[name]))
+        return F.when(F.col("layout") == name, turns)
+
+    catalogue = schema_catalogue(records, layouts).select("fingerprint", "layout")
     parsed = records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
     parsed = parsed.withColumn("fingerprint", F.xxhash64(field_paths(F.col("parsed"))))
-    turns = F.coalesce(
-        *(
-            F.when(F.col("layout") == name, F.concat(*(part.turns(F.col("parsed")) for part in parts)))
-            for name, parts in layouts.items()
-        )
+    return unpacked(
+        lookup(parsed, materialize_as_table(catalogue), "fingerprint"),
+        fingerprint=F.col("fingerprint"),
+        layout=F.col("layout"),
+        turns=F.coalesce(*map(mapped, layouts)),
     )
-    mapped = lookup(parsed, catalogue, "fingerprint")
-    return unpacked(mapped, fingerprint=F.col("fingerprint"), layout=F.col("layout"), turns=turns)
 
 
 def gather_turn_rows(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``turns`` per ``conv_id`` and ``part``.
+    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each ``part``.
 
     A part spans ``turns_per_part`` turn numbers, so a conversation of any length is spread over
     tasks. Rows with one turn number all stay, ordered by role and text, and those without a number
     come last. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
-    counted = rows.groupBy("conv_id", number, _turn(F.col("role"), F.col("text")).alias("said")).count()
+    counted = rows.groupBy(
+        "conv_id", number, _turn(F.col("role"), F.col("text")).alias("said")
+    ).count()
     ordered = F.sort_array(F.collect_list(F.struct("number", "said", "count")))
     turns = F.transform(ordered, lambda row: F.array_repeat(row["said"], row["count"].cast("int")))
     part = F.expr(f"number div {turns_per_part}").alias("part")

@@ -33,7 +33,9 @@ def format_turns(records: DataFrame, trained_role: str = "assistant") -> DataFra
     def written(turn: Column) -> Column:
         head = F.concat(F.lit(TURN_START), F.url_encode(turn["role"]), F.lit("\n"))
         trained = turn["role"] == trained_role
-        return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), trained.alias("trained"))
+        return F.struct(
+            head.alias("head"), escape(turn["text"]).alias("body"), trained.alias("trained")
+        )
 
     def advance(state: Column, turn: Column) -> Column:
         start = state["at"] + F.length(turn["head"])
@@ -44,7 +46,9 @@ def format_turns(records: DataFrame, trained_role: str = "assistant") -> DataFra
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     beginning = F.struct(F.lit(0).alias("at"), no_spans.alias("spans"))
-    texts = F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    texts = F.transform(
+        "written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END))
+    )
     return unpacked(
         records.select(F.struct("*").alias("row"), F.transform("turns", written).alias("written")),
         formatted=F.array_join(texts, ""),

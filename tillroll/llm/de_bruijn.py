@@ -135,7 +135,8 @@ def _steps(edges: np.ndarray, sources: np.ndarray) -> np.ndarray:
 def _joined_up(steps: np.ndarray) -> np.ndarray:
     """Merge neighbouring steps that continue one another on one track."""
     apart = np.ones(len(steps) + 1, bool)
-    apart[1:-1] = (steps[TRACK][1:] != steps[TRACK][:-1]) | (steps["start"][1:] != steps["end"][:-1])
+    before, after = steps[:-1], steps[1:]
+    apart[1:-1] = (before[TRACK] != after[TRACK]) | (before["end"] != after["start"])
     paths = steps[apart[:-1]]
     paths["end"] = steps["end"][apart[1:]]
     return paths
@@ -172,7 +173,8 @@ def verified_paths(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     occurrences = copies.unionByName(copies.select("stretch", "stretch.*").distinct())
     with ScratchTable(junction_digests(occurrences, texts, k)) as junctions:
         for node in ("start", "end"):
-            occurrences = lookup(occurrences, junctions.toDF(*TEXT, node, f"at_{node}"), [*TEXT, node])
+            at_node = junctions.toDF(*TEXT, node, f"at_{node}")
+            occurrences = lookup(occurrences, at_node, [*TEXT, node])
         digest = (F.col("at_end") - F.col("at_start")).bitwiseAND(DIGEST_MASK)
         read = materialize(occurrences.withColumn("digest", digest))
     earliest = read.groupBy("stretch", "digest").agg(F.min("doc_id").alias("earliest_id"))

@@ -82,8 +82,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items``, and its best match of ``find_leaks``.
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
+    """For every row: ``doc_id``, ``contaminated``, ``n_items`` and the best of its leaks.
 
     Without a match, ``score`` is 0 and ``item_id``, ``start`` and ``end`` are null; of equally good
     ones, the first in the text is shown. A null or empty text holds no item, and an item of fewer
@@ -104,7 +106,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows that ``flag_contaminated`` leaves unflagged, with all their columns."""
     leaks = find_leaks(docs, benchmark, search)
     return without_key_in(_keyed(docs), leaks, "document").select("row.*")
@@ -163,11 +167,13 @@ def _word_rates(texts: DataFrame, wanted: HashBitmap) -> DataFrame:
     counts = map_chunks(texts.select("text"), count, "word long, uses long")
     counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")))
     total = (counts.agg(F.sum("uses")).first()[0] or 0) + UNSEEN_WORDS
-    return counts.select("word", F.log(F.col("uses") / total).cast("decimal(9,6)").alias("log_rate"))
+    # As decimals, the logarithms add up to the same sum in any order.
+    log_rate = F.log(F.col("uses") / total).cast("decimal(9,6)")
+    return counts.select("word", log_rate.alias("log_rate"))
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Each item's ``seed`` hashes, with their first ``offset`` in it, its length and their number."""
+    """Each item's ``seed`` hashes at their first ``offset``, its ``length`` and ``n_seeds``."""
     words = items.select("item", F.posexplode("words").alias("place", "word"))
     rated = lookup(words, _word_rates(texts, HashBitmap(words, "word")), "word")
     first_of_run = F.explode(F.sequence(F.col("place") - search.seed_words + 1, "place"))

@@ -38,7 +38,9 @@ def build_tree(spark: SparkSession, archive_folder: str, tree_path: str) -> Data
     """
     shard = F.crc32(F.col("file").cast("binary")) % SHARDS
     ranges = (F.shiftright("offset", bits) for bits in (*RANGE_BITS, 0))
-    address = F.array(shard.cast("string"), "file", *(F.format_string("%016x", at) for at in ranges))
+    address = F.array(
+        shard.cast("string"), "file", *(F.format_string("%016x", at) for at in ranges)
+    )
     records = read_warc(spark, archive_folder, with_payload=False).select(
         address.alias("address"),
         "digest",
@@ -64,7 +66,8 @@ def differing_leaves(expected: DataFrame, found: DataFrame) -> DataFrame:
     for level in range(1, LEAF_LEVEL + 1):
         if differing.isEmpty():
             break
-        differing = _differences(expected, found, level, differing.select(F.col("address").alias("parent")))
+        parents = differing.select(F.col("address").alias("parent"))
+        differing = _differences(expected, found, level, parents)
     return differing
 
 
@@ -78,11 +81,11 @@ def _differences(
         return nodes.select("address", F.struct("digest", "record.*").alias(side))
 
     both = candidates(expected, "expected").join(candidates(found, "found"), "address", "full")
-    return materialize_as_table(both.where(~F.col("expected.digest").eqNullSafe(F.col("found.digest"))))
+    return materialize_as_table(both.where("expected.digest IS DISTINCT FROM found.digest"))
 
 
 def locate_damage(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """One row for each place at which the replica with the tree ``found`` departs from ``expected``.
+    """One row for each place at which a replica's tree, ``found``, departs from ``expected``.
 
     A row has the ``file``, ``offset`` and ``length``, the ``record_id`` and ``url`` if either side
     can be read, both digests, and one of these as its ``finding``:
@@ -102,24 +105,31 @@ def locate_damage(expected: DataFrame, found: DataFrame) -> DataFrame:
         elsewhere = leaves.where(f"{other}.readable").select(f"{other}.digest")
         flagged = flagged.withColumn("digest", F.col(f"{side}.digest"))
         flagged = flag_key_in(flagged, elsewhere, "digest", f"{side}_elsewhere")
+    lost = F.col("expected").isNotNull() & ~F.col("expected_elsewhere")
+    foreign = F.col("found").isNotNull() & ~F.col("found_elsewhere")
     finding = (
         F.when(~F.col("found.readable"), "corrupt")
         .when(~F.col("expected.readable"), "expected_corrupt")
-        .when(F.col("found").isNotNull() & ~F.col("found_elsewhere") & (F.col("expected").isNull() | F.col("expected_elsewhere")), "extra")
+        .when(lost & foreign, "altered")
+        .when(lost, "missing")
+        .when(foreign, "extra")
         .when(F.col("expected_elsewhere"), "moved")
-        .when(F.col("found").isNotNull() & ~F.col("found_elsewhere"), "altered")
-        .when(F.col("expected").isNotNull(), "missing")
     )
-    described = ("file", "offset", "length", "record_id", "url")
+    # What is left without a finding is the new place of a record that is reported as moved.
+    findings = flagged.withColumn("finding", finding).dropna(subset="finding")
     subject = F.when(F.col("finding") != "extra", F.col("expected"))
-    return flagged.withColumn("finding", finding).dropna(subset="finding").select(
+    described = ("file", "offset", "length", "record_id", "url")
+    return findings.select(
         *(F.coalesce(subject[name], F.col("found")[name]).alias(name) for name in described),
         "finding",
-        *(F.lower(F.hex(f"{side}.digest")).alias(f"{side}_sha256") for side in ("expected", "found")),
+        F.lower(F.hex("expected.digest")).alias("expected_sha256"),
+        F.lower(F.hex("found.digest")).alias("found_sha256"),
     )
 
 
 def audit_replica(spark: SparkSession, original: str, replica: str) -> DataFrame:
     """``locate_damage`` for two folders of archives. Their trees go to the shared folder."""
-    builds = [partial(build_tree, spark, folder, new_folder(spark)) for folder in (original, replica)]
+    builds = [
+        partial(build_tree, spark, folder, new_folder(spark)) for folder in (original, replica)
+    ]
     return locate_damage(*run_together(spark, builds))

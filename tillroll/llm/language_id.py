@@ -30,7 +30,6 @@ LETTER_SHIFTS = (42, 21, 0)
 LETTER_MASK = (1 << 21) - 1
 # So many bits can be added up in one byte.
 BLOCK_ROWS = 255
-CHUNK_BYTES = 1 << 20
 
 
 class LetterVectors:
@@ -94,7 +93,7 @@ class LanguageProfiles:
     prototypes: np.ndarray
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """For every row: ``doc_id``, ``lang_pred`` and ``score``, the cosine or 0 if it is negative.
+        """For every row: ``doc_id``, ``lang_pred`` and ``score``, the cosine but at least 0.
 
         Only ``text`` is looked at, and all of it. A text that is null or has no letter gives
         ``und`` and 0, as does every text if no language was learned. Of equal cosines, the first
@@ -102,7 +101,7 @@ class LanguageProfiles:
         """
         texts = docs.select(F.col("doc_id").cast("long"), readable_text())
         schema = "doc_id long, lang_pred string, score double"
-        return map_chunks(texts, self._identify_chunk, schema, size=CHUNK_BYTES)
+        return map_chunks(texts, self._identify_chunk, schema)
 
     def _identify_chunk(self, chunk: pa.RecordBatch) -> dict:
         counted = [np.unique(each, return_counts=True) for each in letter_trigrams(chunk["text"])]
@@ -137,7 +136,7 @@ def learn_languages(
 
     labelled = docs.select(F.col("lang").cast("string"), readable_text()).dropna(subset="lang")
     counts = (
-        map_chunks(labelled, _count_trigrams, "lang string, trigram long, count long", size=CHUNK_BYTES)
+        map_chunks(labelled, _count_trigrams, "lang string, trigram long, count long")
         .groupBy("lang", "trigram")
         .agg(F.sum("count").alias("count"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.license_templates import TEMPLATES
-from tillroll.llm.tables import document_key
+from tillroll.llm.tables import document_key, readable_text
 from tillroll.operators.joins import lookup, narrowed_to
 from tillroll.workspace import materialize
 
@@ -47,12 +47,13 @@ def scan_licenses(
     ids, each give a row with the matches of its own text. Other columns are ignored.
     """
     library = _template_table(docs.sparkSession, templates)
-    texts = docs.select(document_key(), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(document_key(), readable_text())
     diagonals = _voted_diagonals(texts, library)
     candidates = materialize(_merged_spans(diagonals, min_similarity, max_drift))
     longest = max(len(text) for _, text in templates) // 2 + 1
     found = _verified(texts, candidates, library, longest, min_similarity)
-    counted = texts.select("document", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
+    counted = texts.select("document", n_words.alias("n_words"))
     matches = F.coalesce("matches", F.array())
     return lookup(counted, found, "document", "left").select(
         "document.doc_id",
@@ -76,12 +77,13 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         raise ValueError(f"a template needs {GRAM} words or more")
     labels, texts = (F.lit(list(column)) for column in zip(*templates))
     listed = spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
-    return listed.select("template", labels[F.col("template")].alias("label"), _words("text").alias("words"))
+    label = labels[F.col("template")]
+    return listed.select("template", label.alias("label"), _words("text").alias("words"))
 
 
 def _grams(rows: DataFrame, *keep: str) -> DataFrame:
     """The ``position`` and hash of every run of ``GRAM`` words in the array ``words``."""
-    # A lateral loop over positions stays in generated code, which a lambda over the array would not.
+    # Exploding the positions stays in generated code, which a lambda over the array would not.
     last = F.size("words") - GRAM
     position = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
     gram = F.xxhash64(*(F.col("words")[F.col("position") + step] for step in range(GRAM)))

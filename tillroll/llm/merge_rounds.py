@@ -62,7 +62,7 @@ def _merge_long_word(symbols: np.ndarray, model: PieceModel) -> list[int]:
     final, size = symbols.tolist(), len(symbols)
     before, after = list(range(-1, size)), list(range(1, size + 1))
     pair = [*model.merged(symbols[:-1], symbols[1:]).tolist(), -1]
-    waiting = [entry for entry in zip(model.ranks[pair].tolist(), range(size), pair) if entry[2] >= 0]
+    waiting = [(int(model.ranks[piece]), at, piece) for at, piece in enumerate(pair) if piece >= 0]
     heapq.heapify(waiting)
     while waiting:
         _, left, piece = heapq.heappop(waiting)
@@ -73,7 +73,7 @@ def _merge_long_word(symbols: np.ndarray, model: PieceModel) -> list[int]:
         after[left], before[after[right]] = after[right], left
         for changed in (before[left], left):
             if changed >= 0 and after[changed] < size:
-                pair[changed] = int(model.merged(final[changed], final[after[changed]]))
-                if pair[changed] >= 0:
-                    heapq.heappush(waiting, (int(model.ranks[pair[changed]]), changed, pair[changed]))
+                piece = pair[changed] = int(model.merged(final[changed], final[after[changed]]))
+                if piece >= 0:
+                    heapq.heappush(waiting, (int(model.ranks[piece]), changed, piece))
     return final

@@ -39,7 +39,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids`` and the text ``decoded`` from them.
+    """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids`` and the ``decoded`` text.
 
     There is one row for each input row, repeated rows and null ids included. A null text counts as
     empty, and other columns are ignored.

@@ -70,7 +70,9 @@ def load_byte_vocabulary(path: str) -> tiktoken.Encoding:
     """Read a file with one base64 token and its rank on each line."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(path, pat_str=BYTE_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        path, pat_str=BYTE_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def judge_quality(
@@ -85,8 +87,8 @@ def judge_quality(
     ``base_failed`` marks a text of under 50 words, or with over half of them in repeated runs.
     ``out_of_band`` lists the measures that lie more than ``spread`` robust standard deviations from
     the median of the text's peers: the distinct texts of its language and of about its length that
-    pass the base rule. With fewer than ``min_peers`` of them, or a null or absent ``lang``, texts of
-    the same script are the peers. Failing those too, only the fixed limits of ``rules`` apply.
+    pass the base rule. With fewer than ``min_peers`` of them, or a null or absent ``lang``, texts
+    of the same script are the peers. Failing those too, only the fixed limits of ``rules`` apply.
     A text is ``kept`` if neither finds fault.
 
     A null or empty text measures 0 throughout and fails. Repeated rows and null ids each give a
@@ -111,7 +113,8 @@ def judge_quality(
         return F.when(~F.col(name).between(low, high), name)
 
     shown = [name for name in measured.columns if name not in ("lang", "text_hash", "size_class")]
-    judged = judged.select(*shown, F.array_compact(F.array(*map(fault, rules))).alias("out_of_band"))
+    faults = F.array_compact(F.array(*map(fault, rules)))
+    judged = judged.select(*shown, faults.alias("out_of_band"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
 
@@ -180,11 +183,12 @@ def _piece_measures(texts: pa.Array, model: PieceModel) -> dict:
     is_fallback[model.byte_ids] = NOT_WHITESPACE
     pairs, uses = np.unique(arrays.row_of(bounds) << 32 | ids, return_counts=True)
     share = uses / divisor[pairs >> 32]
+    entropy = np.bincount(pairs >> 32, -share * np.log2(share), len(texts))
     return {
         "n_tokens": n_tokens,
         "chars_per_token": pc.utf8_length(texts).to_numpy() / divisor,
         "byte_fallback_share": arrays.row_sums(is_fallback[ids], bounds) / divisor,
-        "token_entropy": np.bincount(pairs >> 32, -share * np.log2(share), len(texts)).astype(float),
+        "token_entropy": entropy.astype(float),
     }
 
 

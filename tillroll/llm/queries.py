@@ -31,13 +31,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
     cut = substring_dedup.remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"))
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(spaced), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, with the places of the exact key phrases summed up as ``base``."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    base = F.filter("matches", lambda m: (m["template"] < len(KEY_PHRASES)) & (m["similarity"] == 1))
+    base = F.filter(
+        "matches", lambda m: (m["template"] < len(KEY_PHRASES)) & (m["similarity"] == 1)
+    )
     return licenses.scan_licenses(docs, KEY_PHRASES + NOTICES).select(
         "doc_id",
         "n_words",
@@ -76,12 +79,13 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     needs each conversation's text in one place.
     """
     turns = chat_template.read_turns(F.col("formatted"))
+    said = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read = parts.withColumn("turns", turns).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
         F.length("formatted").alias("formatted_chars"),
-        F.transform("turns", lambda t: F.format_string("%s\n%s\n", t["role"], t["text"])).alias("said"),
+        said.alias("said"),
         chat_template.masked_texts(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
     whole = read.groupBy("conv_id").agg(

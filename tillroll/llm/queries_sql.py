@@ -7,7 +7,8 @@ SELECT doc_id, coalesce(text, '') AS text,
        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
 FROM documents"""
 
-_PLACED_WORDS = "SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split"
+_PLACED_WORDS = """
+SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split"""
 
 
 def _runs(width: int) -> str:

@@ -53,7 +53,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     of the bits whose vectors have an odd product with v. Any ``radius`` vectors are orthogonal to
     some v, whose mask therefore has none of their bits. Masks are signed, as Spark's longs are.
     """
-    # Unit vectors come first and the others in a mixed order, so that few bits still fill all masks.
+    # Unit vectors come first and the others in mixed order, so that even few bits fill all masks.
     mixed = arrays.scramble(np.arange(2 << radius))
     vectors = sorted(range(1, 2 << radius), key=lambda v: (v.bit_count() > 1, mixed[v]))
     free = [bit for bit in (*(1 << place for place in range(63)), -1 << 63) if not fixed & bit]
@@ -126,7 +126,7 @@ def near_duplicate_groups(
     columns are ignored.
     """
     groups = _grouped(docs, shingle_words, radius, bucket_size)
-    return groups.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    return groups.selectExpr("document.doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(
@@ -153,4 +153,5 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int)
     nodes = lookup(nodes, labels.toDF("fingerprint", "component"), "fingerprint", "left")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
     firsts = nodes.groupBy("component").agg(F.min("order")["document"].alias("first"))
-    return lookup(rows, lookup(nodes, firsts, "component").select("fingerprint", "first"), "fingerprint")
+    firsts = lookup(nodes, firsts, "component").select("fingerprint", "first")
+    return lookup(rows, firsts, "fingerprint")

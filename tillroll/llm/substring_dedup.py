@@ -43,7 +43,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     result = lookup(rows, paths, TEXT, "left").select(
         "row", cut(F.col("row.text").cast("string"), "paths").alias("cut")
     )
-    return unpacked(result, **{name: result.cut[name] for name in result.schema["cut"].dataType.names})
+    added = result.select("cut.*").columns
+    return unpacked(result, **{name: F.col("cut")[name] for name in added})
 
 
 def _told_apart(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

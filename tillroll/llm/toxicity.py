@@ -179,7 +179,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     totals = by_word.agg(*summed).first()
 
     def evidence(left_out: int) -> Column:
-        """The log-likelihood ratio of a term's own share of toxic uses against that of all words."""
+        """The log-likelihood ratio of a term's share of toxic uses against that of all words."""
         uses, all_uses = [], []
         for label in (0, 1):
             names = [f"uses_{label}_{fold}" for fold in range(FOLDS) if fold != left_out]
@@ -192,10 +192,11 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
         lift = uses[1] / (uses[0] + 0.5) * all_uses[0] / all_uses[1]
         return F.when(lift >= MIN_LIFT, ratio).otherwise(0)
 
-    stems = (
-        F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)))
-        for length in STEM_LENGTHS
-    )
+    def stem(length: int) -> Column:
+        marked = F.concat(F.substring("word", 1, length), F.lit(STEM_MARK))
+        return F.when(F.length("word") >= length, marked)
+
+    stems = map(stem, STEM_LENGTHS)
     learned = (
         by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")

@@ -20,8 +20,8 @@ SEED_LEXICONS = {
 SECOND_PERSON = (
     "you your yours yourself you're u du dich dir dein deine tu toi vous votre tú usted ustedes"
 )
-# Digits and signs that are written for letters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+# Letters, and the digits and signs that are written for them.
+LOOKALIKES = {"a": "[4@]", "e": "3", "i": "[1!]", "o": "0", "s": "[5$]", "t": "7"}
 
 # A learned term is a whole word, or its first letters followed by ``STEM_MARK``.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -81,8 +81,8 @@ def plain_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = pc.replace_substring_regex(pc.utf8_lower(tokens), r"^[^\pL\pN$]+|[^\pL\pM\pN]+$", "")
     disguised = pc.match_substring_regex(words, r"\pL[\d@$!*]|[\d$]\pL|\pL[.\-_]\pL[.\-_]\pL")
     restored = pc.replace_substring_regex(words.filter(disguised), r"[.\-_*]", "")
-    for sign, letter in LOOKALIKES.items():
-        restored = pc.replace_substring(restored, sign, letter)
+    for letter, signs in LOOKALIKES.items():
+        restored = pc.replace_substring_regex(restored, signs, letter)
     return pc.replace_with_mask(words, disguised, restored), arrays.as_numpy(disguised)
 
 
@@ -141,7 +141,9 @@ def dense_features(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> pa.Lis
     return arrays.to_lists(matrix.ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 
 
-def _near(chosen: np.ndarray, other: np.ndarray, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _near(
+    chosen: np.ndarray, other: np.ndarray, text: np.ndarray, bounds: np.ndarray
+) -> np.ndarray:
     """Those ``chosen`` words with one of the ``other`` words nearby in the same text."""
     place = np.flatnonzero(chosen)
     start = np.maximum(place - NEARBY_WORDS, bounds[text[place]])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.chunks import map_rows
-from tillroll.llm.warc_format import BLANK_LINE, pack_record, scan_members, unpack_record
+from tillroll.llm.warc_format import BLANK_LINE, Member, pack_record, scan_members, unpack_record
 from tillroll.sources.folders import qualified
 from tillroll.workspace import materialize
 
@@ -118,18 +118,21 @@ def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> Da
         for archive in files:
             file_system, path = locate(archive["path"])
             with io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES) as file:
-                for offset, length, digest, record in scan_members(file):
-                    row = {"file": archive["file"], "offset": offset, "length": length, "digest": digest}
-                    yield row | (_described(record, with_payload) if record else {"readable": False})
+                for member in scan_members(file):
+                    yield {"file": archive["file"], **_described(member, with_payload)}
 
     return map_rows(list_archives(spark, folder), read_files, RECORDS)
 
 
-def _described(record: bytes, with_payload: bool) -> dict:
-    fields, block = unpack_record(record)
+def _described(member: Member, with_payload: bool) -> dict:
+    stored = {"offset": member.offset, "length": member.length, "digest": member.digest}
+    if member.record is None:
+        return {**stored, "readable": False}
+    fields, block = unpack_record(member.record)
     if fields.get("content-type", "").startswith("application/http"):
         block = block.partition(BLANK_LINE)[2]
     return {
+        **stored,
         "readable": True,
         "record_id": fields.get("warc-record-id", "").strip("<>") or None,
         "type": fields.get("warc-type"),
