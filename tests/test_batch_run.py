@@ -193,6 +193,8 @@ def test_later_replays_keep_what_earlier_ones_stored(spark, tmp_path):
     audits.replay_orders(rejected("first", "$5", "$5", "n/a"), str(tmp_path))
     audits.replay_orders(remaining(), str(tmp_path))
     audits.replay_orders(rejected("second", "12,50", "n/a"), str(tmp_path))
-    recovered = spark.read.parquet(f"{tmp_path}/recovered_orders").select("order_id", "total_amount")
+    recovered = spark.read.parquet(
+        f"{tmp_path}/recovered_orders"
+    ).select("order_id", "total_amount")
     assert_rows(recovered, [("first", 5.0), ("first", 5.0), ("second", 12.5)])
     assert_rows(remaining().select("record_id"), [("first",), ("second",)])

@@ -68,7 +68,9 @@ def test_groups_inside_a_slice_need_no_summary(spark, many_slices):
         found = extended.rows.select("id", "n_before", "n_total", "previous").collect()
     assert_rows(found, [(n, n % 3, 3, n - 1 if n % 3 else None) for n in range(6_000)])
     assert sum(shuffles.written) < 6_200
-    assert_rows(ordered.with_rank("id", "rank").rows, [(n, n // 3, n % 3 + 1) for n in range(6_000)])
+    assert_rows(
+        ordered.with_rank("id", "rank").rows, [(n, n // 3, n % 3 + 1) for n in range(6_000)]
+    )
 
 
 def test_percentiles_are_values_that_occur(rows):

@@ -70,7 +70,8 @@ class OrderedGroups:
         for name, weight in weights.items():
             in_slice = F.sum(weight).over(within.rowsBetween(*_ALL))
             columns[f"{name}_total"] = F.coalesce(f"_carried_all_{name}", in_slice)
-            columns[f"{name}_before"] = F.zeroifnull(f"_carried_{name}") + _sum_before(weight, within)
+            earlier_slices = F.zeroifnull(f"_carried_{name}")
+            columns[f"{name}_before"] = earlier_slices + _sum_before(weight, within)
         return self._extended(carried, columns)
 
     def with_rank(self, value: str, name: str) -> OrderedGroups:

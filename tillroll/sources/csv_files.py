@@ -29,8 +29,8 @@ def read_export(spark: SparkSession, path: str, source: Source) -> DataFrame:
 def file_name() -> Column:
     """The name, without folder, of the file that a row is being read from.
 
-    Spark passes over files whose names begin with ``_`` or ``.``, and fails on a ``:``. Any file may
-    therefore be kept in a folder ``file_name=<name>`` instead, escaped as a partition value is.
+    Spark passes over files whose names begin with ``_`` or ``.``, and fails on a ``:``. Any file
+    may therefore be kept in a folder ``file_name=<name>`` instead, escaped as a partition value.
     """
 
     def unescaped(text: Column) -> Column:

@@ -18,7 +18,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str, create: bool = False) -> str:
-    """A folder's full path, with its scheme, as Spark lists it. With ``create``, it is also made."""
+    """A folder's full path, with its scheme, as Spark lists it. ``create`` also makes it."""
     file_system, location = _locate(spark, path)
     if create:
         file_system.mkdirs(location)

@@ -38,7 +38,9 @@ class RefundAlerts(StreamJob):
 
     def _writes(self, batch_id: int, refunds: DataFrame, payments: DataFrame) -> Writes:
         all_refunds = self._table("refunds", _REFUND, cluster_by="order_id")
-        all_payments = self._table("payments", f"order_id string, {_PAYMENT}", cluster_by="order_id")
+        all_payments = self._table(
+            "payments", f"order_id string, {_PAYMENT}", cluster_by="order_id"
+        )
         earlier_payments = concerning(refunds, all_payments.read(before=batch_id), "order_id")
         earlier_refunds = concerning(payments, all_refunds.read(before=batch_id), "order_id")
         new_pairs = lookup(refunds, earlier_payments.unionByName(payments), "order_id").unionByName(
