@@ -3,11 +3,13 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.llm.made_up import ODD_TEXTS
 from tests.made_up import frame
+from tillroll.llm import __main__ as command_line
 from tillroll.llm.chat_layouts import Said, canonical_turns, gather_turn_rows, schema_catalogue
 from tillroll.llm.chat_template import format_turns, masked_texts, read_turns
 
@@ -133,13 +135,24 @@ def test_ties_repeats_and_nulls_among_turn_rows(spark):
     ]
 
 
-def test_an_endless_conversation_is_gathered_in_bounded_parts(spark):
-    rows = frame(spark, TURN_ROWS, [(1, n, "user", str(n), None) for n in range(5_000)])
-    parts = [row.turns for row in gather_turn_rows(rows).orderBy("part").collect()]
+@pytest.mark.parametrize("rows_per_number", [1, 2_000], ids=["numbered", "tied"])
+def test_an_endless_conversation_is_gathered_in_bounded_parts(spark, many_slices, rows_per_number):
+    texts = [f"{max(n, 300):04}" for n in range(5_000)]
+    rows = [(None, n // rows_per_number, "user", text, None) for n, text in enumerate(texts)]
+    gathered = gather_turn_rows(frame(spark, TURN_ROWS, [*rows, (1, 0, "user", "other", None)]))
+    parts = [row.turns for row in gathered.orderBy("conv_id", "part").collect()]
     assert max(map(len, parts)) == 64
-    assert [int(turn.text) for part in parts for turn in part] == list(range(5_000))
+    assert [turn.text for part in parts for turn in part] == [*texts, "other"]
 
 
 def test_no_records(spark):
     assert format_turns(canonical_turns(records(spark, []))).isEmpty()
     assert gather_turn_rows(frame(spark, TURN_ROWS, [])).isEmpty()
+
+
+def test_the_command_line_formats_a_file_of_json_lines(spark, tmp_path):
+    (tmp_path / "chats.jsonl").write_text('{"prompt": "Hi", "response": "Ho"}\nnot JSON\n')
+    arguments = ["format_chats", f"{tmp_path}/chats.jsonl", f"{tmp_path}/out"]
+    command_line.execute(spark, command_line.parser().parse_args(arguments))
+    stored = spark.read.parquet(f"{tmp_path}/out").select("layout", F.size("loss_spans"))
+    assert_rows(stored, [("response", 1), (None, None)])

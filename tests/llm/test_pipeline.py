@@ -8,6 +8,7 @@ from tests.llm.made_up import documents, edited, odd_documents, prose
 from tests.llm.test_pieces import LIBRARY
 from tests.llm.test_toxicity import rude
 from tests.made_up import frame
+from tests.test_lost_work import lose_shuffles_and_caches
 from tillroll.llm.tables import SCHEMAS
 
 ITEM, PASSAGE = prose(700, 40), prose(701, 60)
@@ -26,7 +27,21 @@ def write_corpus(spark, folder, texts: dict[int, str | None]) -> str:
     return str(folder)
 
 
-def test_planted_cases_leave_at_their_stage(spark, tmp_path):
+@pytest.fixture
+def losing_work(spark, monkeypatch):
+    """Drop all that the executors hold after every checkpoint, as if they had been lost."""
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def checkpoint_and_lose(rows):
+        kept = checkpoint(rows)
+        lose_shuffles_and_caches(spark)
+        return kept
+
+    monkeypatch.setattr(frames, "checkpoint", checkpoint_and_lose)
+
+
+def test_planted_cases_leave_at_their_stage(spark, tmp_path, losing_work):
     own_words = f"{prose(302, 200)}\n"
     planted = {
         300: CLEAN[1].upper().replace("É", "é").replace("Ñ", "ñ"),

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import unpacked
+from tillroll.operators.frequencies import numbered_copies
 from tillroll.operators.joins import lookup
+from tillroll.operators.ordering import OrderedGroups
 from tillroll.workspace import materialize_as_table
 
 # How many objects deep the paths go: a record, its messages, and the parts of their content.
 PATH_DEPTH = 3
+_BLOCK = ["conv_id", "block"]
 
 
 def _string(value: Column, name: str) -> Column:
@@ -127,9 +130,10 @@ def field_paths(value: Column, depth: int = PATH_DEPTH) -> Column:
         )
 
     fields = F.try_variant_get(value, "$", "map<string, variant>")
-    paths = F.flatten(
-        F.transform(F.map_entries(fields), through)
-    ) if depth > 1 else F.map_keys(fields)
+    if depth > 1:
+        paths = F.flatten(F.transform(F.map_entries(fields), through))
+    else:
+        paths = F.map_keys(fields)
     return F.coalesce(F.sort_array(F.array_distinct(paths)), F.array())
 
 
@@ -178,15 +182,27 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 def gather_turn_rows(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each ``part``.
 
-    A part spans ``turns_per_part`` turn numbers, so a conversation of any length is spread over
-    tasks. Rows with one turn number all stay, ordered by role and text, and those without a number
-    come last. A null role or text is empty, and rows without a ``conv_id`` form one conversation.
+    A part has at most ``turns_per_part`` turns, so a conversation of any length is spread over
+    tasks, and ``part`` sorts the parts of a conversation. Rows with one turn number all stay,
+    ordered by role and text, and those without a number come last. A null role or text is empty,
+    rows without a ``conv_id`` form one conversation, and other columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
-    counted = rows.groupBy(
-        "conv_id", number, _turn(F.col("role"), F.col("text")).alias("said")
-    ).count()
-    ordered = F.sort_array(F.collect_list(F.struct("number", "said", "count")))
-    turns = F.transform(ordered, lambda row: F.array_repeat(row["said"], row["count"].cast("int")))
-    part = F.expr(f"number div {turns_per_part}").alias("part")
-    return counted.groupBy("conv_id", part).agg(F.flatten(turns).alias("turns"))
+    turns = rows.select("conv_id", number, _turn(F.col("role"), F.col("text")).alias("said"))
+    turns = turns.withColumn("block", F.expr(f"number - pmod(number, {turns_per_part})"))
+    placed = turns.withColumn("piece", F.lit(0).cast("long"))
+    sizes = turns.groupBy(*_BLOCK).count()
+    crowded = materialize_as_table(sizes.where(F.col("count") > turns_per_part))
+    if not crowded.isEmpty():
+        tied = _in_pieces(lookup(turns, crowded, _BLOCK, "semi", null_matches=True), turns_per_part)
+        placed = lookup(placed, crowded, _BLOCK, "anti", null_matches=True).unionByName(tied)
+    ordered = F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("turns")
+    return placed.groupBy("conv_id", F.struct("block", "piece").alias("part")).agg(ordered)
+
+
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Cut blocks that repeated turn numbers have overfilled into pieces, by counting their rows."""
+    distinct = OrderedGroups.of(turns.groupBy(*turns.columns).count(), _BLOCK, ["number", "said"])
+    counted = distinct.with_running_totals(rows=F.col("count")).rows
+    piece = F.expr(f"(rows_before + copy) div {size}").alias("piece")
+    return numbered_copies(counted, F.col("count"), "copy").select(*turns.columns, piece)
