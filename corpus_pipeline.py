@@ -68,9 +68,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     folder = output_dir or new_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for name, stage in STAGES:
-            docs = store_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = store_table(result, f"{folder}/{name}")
     return docs
 
 
