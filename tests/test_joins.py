@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from tests.made_up import frame
-from tillroll.operators.joins import flag_key_in, lookup, narrowed_to, with_key_in, without_key_in
+from tillroll.operators.joins import flag_key_in, lookup, split_by_keys, with_key_in, without_key_in
 
 JOIN_TYPES = ["inner", "left", "semi", "anti"]
 
@@ -50,5 +50,6 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, splitting_hot
 @pytest.mark.parametrize("expected_keys, most", [(None, 2_500), (1, 50_000)], ids=["sized", "full"])
 def test_a_bloom_filter_never_loses_a_row(spark, expected_keys, most):
     wanted = spark.range(0, 50_000, 50)
-    passed = narrowed_to(spark.range(50_000), wanted, "id", expected_keys)
+    passed, others = split_by_keys(spark.range(50_000), wanted, "id", expected_keys)
+    assert_rows(passed.union(others), spark.range(50_000))
     assert wanted.exceptAll(passed).isEmpty() and passed.count() <= most

@@ -70,13 +70,20 @@ def narrowed_to(
     It is sized for ``expected_keys``, or else by counting ``table``, but never has more than
     ``MAX_FILTER_WORDS`` rows. More keys than fit only let more rows through.
     """
+    return split_by_keys(rows, table, key, expected_keys)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, table: DataFrame, key: str, expected_keys: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``narrowed_to``, and all others, whose ``key`` is certainly not in ``table``."""
     keys = table.count() if expected_keys is None else expected_keys
     hashed = f"xxhash64(`{key}`)"
     word = F.expr(f"pmod({hashed}, {min(keys // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)})")
     bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {at}) & 63))" for at in (40, 46, 52, 58)))
     bloom = table.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    all_set = bloom["_filter_bits"].bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(bloom), (word == bloom["_filter_word"]) & all_set, "semi")
+    passes = (word == F.col("_filter_word")) & (F.col("_filter_bits").bitwiseAND(bits) == bits)
+    return tuple(rows.join(F.broadcast(bloom), passes, how) for how in ("semi", "anti"))
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
