@@ -96,10 +96,9 @@ def fit_toxicity(
     def boost_without(fold: int) -> GBTClassificationModel:
         both_kinds_remain = {row.label for row in counts if row.fold != fold} == {0, 1}
         training = described.where(F.col("fold") != fold) if both_kinds_remain else described
-        # Each split chooses among half of the features, so that the trees do not all lean on one.
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, featureSubsetStrategy="0.5")
         leaf_rows = min(1 + sum(n for *_, n in counts) // 150, MAX_LEAF_ROWS)
-        booster.setParams(stepSize=0.3, maxBins=128, minInstancesPerNode=leaf_rows, seed=fold)
+        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, minInstancesPerNode=leaf_rows)
+        booster.setParams(stepSize=0.2, maxBins=128, seed=fold)
         return booster.fit(training)
 
     boosters = run_together(docs.sparkSession, [partial(boost_without, f) for f in range(FOLDS)])

@@ -35,7 +35,6 @@ FEATURES = (
     *(f"{lexicon}_density" for lexicon in (*SEED_LEXICONS, *EVIDENCE_TIERS)),
     "flagged_density",
     "flagged_words",
-    "strongest_evidence",
     "second_person_density",
     "aimed_density",
     "capital_rate",
@@ -119,14 +118,11 @@ def dense_features(texts: pa.Array, folds: pa.Array, lexicon: Lexicon) -> pa.Lis
     members = {name: among(listed) for name, listed in SEED_LEXICONS.items()}
     flagged = np.any([*members.values(), evidence >= EVIDENCE_TIERS["firm"]], axis=0)
     members |= {tier: evidence >= least for tier, least in EVIDENCE_TIERS.items()}
-    strongest = np.zeros(len(texts), np.float32)
-    np.maximum.at(strongest, text, evidence)
     second_person = among(SECOND_PERSON)
     characters = np.maximum(total(pc.utf8_length(tokens).to_numpy()[token]), 1)
     columns = {f"{name}_density": density(member) for name, member in members.items()} | {
         "flagged_density": density(flagged),
         "flagged_words": total(flagged),
-        "strongest_evidence": strongest,
         "second_person_density": density(second_person),
         "aimed_density": density(_near(flagged, second_person, text, split.bounds)),
         "capital_rate": total(occurrences(r"\p{Lu}")) / characters,
