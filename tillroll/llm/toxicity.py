@@ -34,8 +34,6 @@ MIN_LIFT = 8
 MAX_TERMS = 50_000
 LONGEST_TERM = 40
 FAMILY_SHINGLE_WORDS = 3
-# A leaf needs more examples the more there are, up to this many, so that a wrong label gets none.
-MAX_LEAF_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +69,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 30_000,
     n_trees: int = 16,
-    depth: int = 3,
+    depth: int = 2,
 ) -> ToxicityModel:
     """Learn a lexicon, trees and a calibration from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -96,10 +94,7 @@ def fit_toxicity(
     def boost_without(fold: int) -> GBTClassificationModel:
         both_kinds_remain = {row.label for row in counts if row.fold != fold} == {0, 1}
         training = described.where(F.col("fold") != fold) if both_kinds_remain else described
-        leaf_rows = min(1 + sum(n for *_, n in counts) // 150, MAX_LEAF_ROWS)
-        booster = GBTClassifier(maxIter=n_trees, maxDepth=depth, minInstancesPerNode=leaf_rows)
-        booster.setParams(stepSize=0.2, maxBins=128, seed=fold)
-        return booster.fit(training)
+        return GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, seed=fold).fit(training)
 
     boosters = run_together(docs.sparkSession, [partial(boost_without, f) for f in range(FOLDS)])
     unseen_votes = union_all(
