@@ -78,7 +78,7 @@ def fit_toxicity(
     votes on the folds that were left out, and new texts get the boosters' mean vote.
 
     Labels with a null in either column, or without a document, are skipped. An id with several
-    labels is toxic if any says so, and of several texts under one id, one is used. Without both
+    labels is toxic if any says so, and several texts under one id share its label. Without both
     kinds of example, every text scores the share of toxic ones, or 0 if there is none at all.
     """
     with ScratchTable(_examples(docs, labels, max_examples)) as examples:
@@ -89,7 +89,8 @@ def fit_toxicity(
         lexicon = _learn_lexicon(examples)
         described = examples.select("family", "fold", "label", _features(lexicon, F.col("fold")))
         # The sample is bounded, and one sorted partition makes the fit repeatable.
-        described = materialize(described.repartition(1).sortWithinPartitions("family", "label"))
+        described = materialize(described).orderBy(F.xxhash64("family"), "label")
+        described = materialize(described.limit(max_examples))
 
     def boost_without(fold: int) -> GBTClassificationModel:
         both_kinds_remain = {row.label for row in counts if row.fold != fold} == {0, 1}
@@ -137,8 +138,6 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return (
         docs.select("doc_id", readable_text())
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
         .withColumn("family", chunked_udf(_lowest_shingle, "long")("text"))
         .groupBy(F.coalesce("family", F.xxhash64("text")).alias("family"), "label")
         .agg(F.max("text").alias("text"))
