@@ -18,7 +18,7 @@ from tillroll.llm import arrays
 from tillroll.llm.chunks import chunked_udf, map_chunks
 from tillroll.llm.tables import document_key, readable_text
 from tillroll.operators.identity import connected_components
-from tillroll.operators.joins import lookup, narrowed_to, union_all
+from tillroll.operators.joins import lookup, narrowed_to, split_by_keys, union_all
 from tillroll.workspace import materialize
 
 HASH_SEED = 42
@@ -134,24 +134,30 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the row with the smallest id. Null ids come last, and ties are broken by content.
+    It is the row with the smallest id. Null ids come last, and ties are broken by content. Rows
+    that a Bloom filter shows to be alone in their group are passed on without a shuffle.
     """
-    firsts = _grouped(docs, shingle_words, radius, bucket_size).select("first").distinct()
+    grouped = materialize(_grouped(docs, shingle_words, radius, bucket_size).where("size > 1"))
     rows = docs.select(document_key(), F.struct("*").alias("row"))
+    in_groups, alone = split_by_keys(rows, grouped, "document")
     content = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    distinct = rows.groupBy("document").agg(F.min_by("row", content).alias("row"))
-    return distinct.join(firsts.toDF("document"), "document", "semi").select("row.*")
+    distinct = in_groups.groupBy("document").agg(F.min_by("row", content).alias("row"))
+    later = grouped.where(F.col("document") != F.col("first")).select("document").distinct()
+    return alone.union(distinct.join(later, "document", "anti")).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_size: int) -> DataFrame:
-    """Every row's ``document`` key and ``fingerprint``, and the key of its group's ``first``."""
+    """Every row's ``document`` key and ``fingerprint``, and its group's ``first`` and ``size``."""
     hashed = fingerprint(readable_text(), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key(), hashed))
     order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min(order).alias("order")))
+    copies = F.count("*").alias("copies")
+    nodes = materialize(rows.groupBy("fingerprint").agg(F.min(order).alias("order"), copies))
     labels = connected_components(near_links(nodes, radius, bucket_size))
     nodes = lookup(nodes, labels.toDF("fingerprint", "component"), "fingerprint", "left")
     nodes = materialize(nodes.withColumn("component", F.coalesce("component", "fingerprint")))
-    firsts = nodes.groupBy("component").agg(F.min("order")["document"].alias("first"))
-    firsts = lookup(nodes, firsts, "component").select("fingerprint", "first")
-    return lookup(rows, firsts, "fingerprint")
+    groups = nodes.groupBy("component").agg(
+        F.min("order")["document"].alias("first"), F.sum("copies").alias("size")
+    )
+    groups = lookup(nodes, groups, "component").select("fingerprint", "first", "size")
+    return lookup(rows, groups, "fingerprint")
