@@ -21,7 +21,7 @@ from tillroll.llm.alignment import MATCH, align
 from tillroll.llm.chunks import map_chunks
 from tillroll.llm.tables import document_key, readable_text
 from tillroll.llm.words import Words
-from tillroll.operators.joins import lookup, narrowed_to, without_key_in
+from tillroll.operators.joins import lookup, narrowed_to, split_by_keys, without_key_in
 from tillroll.workspace import materialize
 
 DOCUMENT = "document struct<doc_id: long, text_hash: long>"
@@ -109,9 +109,13 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """The rows that ``flag_contaminated`` leaves unflagged, with all their columns."""
-    leaks = find_leaks(docs, benchmark, search)
-    return without_key_in(_keyed(docs), leaks, "document").select("row.*")
+    """The rows that ``flag_contaminated`` leaves unflagged, with all their columns.
+
+    Rows that a Bloom filter shows to be clean are passed on without a shuffle.
+    """
+    leaks = materialize(find_leaks(docs, benchmark, search).select("document"))
+    suspect, clean = split_by_keys(_keyed(docs), leaks, "document")
+    return clean.union(without_key_in(suspect, leaks, "document")).select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
