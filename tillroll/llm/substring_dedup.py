@@ -39,7 +39,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     rows, texts = _told_apart(docs)
     paths = shared_paths(texts, window).groupBy(*TEXT)
     paths = paths.agg(F.collect_list(F.struct("start", "end")).alias("paths"))
-    cut = chunked_udf(partial(_cut, window=window), CUT)
+    # Without this mark, a filter on the result would have Spark cut every text a second time.
+    cut = chunked_udf(partial(_cut, window=window), CUT).asNondeterministic()
     result = lookup(rows, paths, TEXT, "left").select(
         "row", cut(F.col("row.text").cast("string"), "paths").alias("cut")
     )
