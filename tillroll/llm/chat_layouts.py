@@ -15,7 +15,7 @@ from tillroll.llm.tables import unpacked
 from tillroll.operators.frequencies import numbered_copies
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import OrderedGroups
-from tillroll.workspace import materialize_as_table
+from tillroll.workspace import materialize_as_table, releasing_shuffles
 
 # How many objects deep the paths go: a record, its messages, and the parts of their content.
 PATH_DEPTH = 3
@@ -168,11 +168,12 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         turns = F.concat(*(part.turns(F.col("parsed")) for part in layouts[name]))
         return F.when(F.col("layout") == name, turns)
 
-    catalogue = schema_catalogue(records, layouts).select("fingerprint", "layout")
+    with releasing_shuffles(records.sparkSession):
+        choices = materialize_as_table(schema_catalogue(records, layouts)["fingerprint", "layout"])
     parsed = records.select(F.struct("*").alias("row"), F.try_parse_json("record").alias("parsed"))
     parsed = parsed.withColumn("fingerprint", F.xxhash64(field_paths(F.col("parsed"))))
     return unpacked(
-        lookup(parsed, materialize_as_table(catalogue), "fingerprint"),
+        lookup(parsed, choices, "fingerprint"),
         fingerprint=F.col("fingerprint"),
         layout=F.col("layout"),
         turns=F.coalesce(*map(mapped, layouts)),
