@@ -25,7 +25,7 @@ from tillroll.llm.toxicity_features import (
 )
 from tillroll.llm.words import Words
 from tillroll.operators.joins import union_all
-from tillroll.workspace import ScratchTable, materialize, run_together
+from tillroll.workspace import ScratchTable, materialize
 
 THRESHOLD = 0.7
 FOLDS = 4
@@ -97,7 +97,7 @@ def fit_toxicity(
         training = described.where(F.col("fold") != fold) if both_kinds_remain else described
         return GBTClassifier(maxIter=n_trees, maxDepth=depth, maxBins=128, seed=fold).fit(training)
 
-    boosters = run_together(docs.sparkSession, [partial(boost_without, f) for f in range(FOLDS)])
+    boosters = [boost_without(fold) for fold in range(FOLDS)]
     unseen_votes = union_all(
         _with_vote(described.where(F.col("fold") == fold), [booster])
         for fold, booster in enumerate(boosters)
