@@ -31,6 +31,16 @@ def numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once.
+
+    Unlike ``numbered``, this needs no hash table of all values, which is large if few repeat.
+    """
+    ordered = np.sort(values)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    return np.flatnonzero(as_numpy(pc.is_in(values, pa.array(twice))))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers, with the constants of the SplitMix64 generator."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

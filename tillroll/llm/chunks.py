@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from tillroll.llm.arrays import bounds_of
 
-CHUNK_SIZE = 2 << 20
+CHUNK_SIZE = 1 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_SIZE = 64
 

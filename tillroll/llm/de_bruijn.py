@@ -85,16 +85,14 @@ def _edge_blocks(chunk: pa.RecordBatch, k: int, buckets: int) -> dict:
     for name in TEXT:
         edges[name] = chunk[name].to_numpy()[text]
 
-    number, _ = arrays.numbered(hashes)
-    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1))
-    again = np.flatnonzero(text != text[first[number]])
-    _, once_per_text = np.unique(text[again] * len(first) + number[again], return_index=True)
-    again = again[np.sort(once_per_text)]
-    source = first[number[again]]
-    # Another text under the same id is not earlier, so an edge shared with it is not settled yet.
+    repeats = arrays.repeated(hashes)
+    _, first, edge = np.unique(hashes[repeats], return_index=True, return_inverse=True)
+    once_per_text = np.sort(np.unique(text[repeats] * len(first) + edge, return_index=True)[1])
+    again, source = repeats[once_per_text], repeats[first[edge[once_per_text]]]
+    # An edge is settled only by a smaller id. Its first occurrences under that id are all sent on.
     is_later = edges["doc_id"][again] > edges["doc_id"][source]
     settled = _joined_up(_steps(edges[again[is_later]], edges[source[is_later]]))
-    sent = np.concatenate([first, again[~is_later]])
+    sent = np.concatenate([np.delete(np.arange(len(hashes)), repeats), again[~is_later]])
 
     bucket = (hashes[sent] >> np.uint64(32)).astype(np.int64) % buckets
     by_bucket = np.sort(bucket << 32 | sent)
@@ -111,8 +109,7 @@ def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
     """Link the edges of each tag that several documents share to the earliest of them."""
     edges = arrays.from_bytes(blocks["edges"].combine_chunks())[0].view(EDGE)
     settled = arrays.from_bytes(blocks["settled"].combine_chunks())[0].view(PATH)
-    number, _ = arrays.numbered(edges["tag"].copy())
-    edges = edges[np.bincount(number)[number] > 1]
+    edges = edges[arrays.repeated(edges["tag"])]
     edges = edges[np.lexsort([edges[name] for name in ("position", "variant", "doc_id", "tag")])]
     _, first, size = np.unique(edges["tag"], return_index=True, return_counts=True)
     linked = np.repeat(edges["doc_id"][first] < edges["doc_id"][first + size - 1], size)
