@@ -31,13 +31,22 @@ def test_the_hot_group_is_spread_over_slices(rows):
 
 
 @pytest.mark.parametrize("by", [["name"], []], ids=["in groups", "overall"])
-@pytest.mark.parametrize("direction", [F.asc, F.desc])
+@pytest.mark.parametrize("direction", [F.asc, F.desc, F.asc_nulls_last])
 def test_ranks(rows, by, direction):
     ranked = OrderedGroups.of(rows, by, [direction("value"), "id"]).with_rank("value", "rank")
     whole = Window.partitionBy(F.lit(0), *by).orderBy(direction("value"))
     assert_rows(ranked.rows.select("id", "rank"), rows.select("id", F.rank().over(whole)))
 
 
+def test_ranks_shuffle_the_sliced_rows_once(spark, many_slices):
+    rows = spark.range(6_000).withColumn("value", F.expr("id DIV 50"))
+    ranked = OrderedGroups.of(rows, [], ["value", "id"]).with_rank("value", "rank")
+    with measured_shuffles(spark) as shuffles:
+        found = ranked.rows.select("id", "rank").collect()
+    assert_rows(found, [(n, n - n % 50 + 1) for n in range(6_000)])
+    assert sum(shuffles.written) < 6_200
+
+
 def test_running_totals(rows):
     ordered = OrderedGroups.of(rows, ["name"], [F.desc("value"), "id"])
     totals = ordered.with_running_totals(mass=F.col("weight")).rows

@@ -2,7 +2,7 @@
 
 A window function sorts each group in a single task. Here the sorted rows are cut into slices of
 about equal size instead, and the window runs within each slice. Only a slice's first and last group
-can reach into another slice, so a summary of at most two rows per slice hands on what their rows
+can reach into another slice, so a summary of a few rows per slice hands on what their rows
 need to know about the others. Joining it back shares the shuffle that the window needs.
 """
 
@@ -18,6 +18,7 @@ from tillroll.workspace import materialize
 
 _SLICE = "_slice"
 _EARLIER = (Window.unboundedPreceding, -1)
+_TIED = (Window.currentRow, Window.currentRow)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -78,38 +79,21 @@ class OrderedGroups:
         """Add the rank by ``value``, which leads the order. Ties share a rank and leave a gap.
 
         Later parts of the order only spread a large tie over slices. The rows at the head of such
-        a slice take their rank from the slice in which the tie began. Ranks are meant for a few
-        large groups, which all lie at borders, so every group is summarised.
+        a slice take their rank from the slice in which the tie began.
         """
-        across = _across_slices()
-        local_rank = F.rank().over(Window.partitionBy(_SLICE).orderBy(self.order[0]))
-        ends = (
-            self.sliced.withColumn("_rank", local_rank)
+        by_value = Window.partitionBy(f"{_SLICE}.group").orderBy(self.order[0])
+        rows = F.sum("_rows")
+        ahead = rows.over(by_value) - rows.over(by_value.rangeBetween(*_TIED))
+        earlier_slices = rows.over(_across_slices().rangeBetween(*_EARLIER))
+        carried = (
+            self._border_tallies(value)
+            .select(_SLICE, ahead.alias("ahead"), earlier_slices.alias("earlier"))
             .groupBy(_SLICE)
-            .agg(
-                F.count("*").alias("rows"),
-                F.min_by(value, "_rank").alias("head"),
-                F.max_by(value, "_rank").alias("tail"),
-                F.max("_rank").alias("tail_rank"),
-            )
-        )
-        offset = _sum_before(F.col("rows"), across)
-        ends = ends.withColumns(
-            {
-                "_carried_rows": offset,
-                "continues": (offset > 0) & F.lag("tail").over(across).eqNullSafe(F.col("head")),
-            }
-        )
-        tail_begins_here = (F.col("tail_rank") > 1) | ~F.col("continues")
-        tie_rank = F.when(tail_begins_here, F.col("_carried_rows") + F.col("tail_rank"))
-        open_tie = F.max(tie_rank).over(across.rowsBetween(*_EARLIER))
-        carried = ends.select(
-            _SLICE, "_carried_rows", F.when(F.col("continues"), open_tie).alias("_carried_rank")
+            .agg(F.min("ahead").alias("_carried_ahead"), F.min("earlier").alias("_carried_rows"))
         )
-        rank = F.coalesce(
-            F.when(local_rank == 1, F.col("_carried_rank")), F.col("_carried_rows") + local_rank
-        )
-        return self._extended(carried, {name: rank})
+        local_rank = F.rank().over(Window.partitionBy(_SLICE).orderBy(self.order[0]))
+        offset = F.when(local_rank == 1, F.col("_carried_ahead")).otherwise(F.col("_carried_rows"))
+        return self._extended(carried, {name: F.zeroifnull(offset) + local_rank})
 
     def with_previous(self, value: Column, name: str) -> OrderedGroups:
         """Add the previous row's ``value``, or null on a group's first row.
@@ -133,6 +117,21 @@ class OrderedGroups:
         """The rows of each slice's first and last group. Two tags per slice are broadcast."""
         return self.sliced.join(F.broadcast(self.borders), _SLICE, "semi")
 
+    def _border_tallies(self, value: str) -> DataFrame:
+        """The ``_rows`` of each group at a border, in at most four tallies with a ``value`` each.
+
+        Only a slice's lowest value, its highest and null can tie with rows of another slice, so all
+        values in between count as one. Two pairs of extremes per slice are broadcast.
+        """
+        extremes = self._at_borders().groupBy(_SLICE).agg(
+            F.min(value).alias("_low"), F.max(value).alias("_high")
+        )
+        return (
+            self.sliced.join(F.broadcast(extremes), _SLICE)
+            .groupBy(_SLICE, *(F.col(value) == F.col(extreme) for extreme in ("_low", "_high")))
+            .agg(F.min(value).alias(value), F.count("*").alias("_rows"))
+        )
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_SLICE).orderBy(*self.order)
 
