@@ -1,4 +1,4 @@
-"""Web archives (``.warc.gz``) written and read by executors, one file to a task at a time.
+"""Web archives (``.warc.gz``) written and read by executors, large ones by many tasks at once.
 
 Files are streamed, so a task holds one record however large they are. They are opened with
 pyarrow's file systems: a folder may be local, mounted, on HDFS or in an object store.
@@ -24,6 +24,7 @@ from tillroll.workspace import materialize
 
 SUFFIX = ".warc.gz"
 BUFFER_BYTES = 1 << 20
+PIECE_BYTES = 128 << 20
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 # The signs that may stand in a URI as they are, besides letters and digits.
 URI_SIGNS = "!#$%&'()*+,/:;=?@[]~"
@@ -100,28 +101,42 @@ def _response(page: dict, place: str, date: str, level: int) -> tuple[str, bytes
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of each non-empty archive below ``folder``, and its name ``file`` within it."""
+    """Each non-empty archive below ``folder``: ``path``, ``length`` and its name ``file`` there."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    paths = reader.option("pathGlobFilter", f"*{SUFFIX}").load(folder).select("path")
+    paths = reader.option("pathGlobFilter", f"*{SUFFIX}").load(folder).select("path", "length")
     return paths.withColumn("file", F.substr("path", F.lit(len(qualified(spark, folder)) + 2)))
 
 
-def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, with_payload: bool = True, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """One row for each record below ``folder``, and one for each stretch of bytes that is none.
 
     Rows have their ``file``, ``offset`` and ``length``, the ``digest`` of their stored bytes, and
     whether they are ``readable``. Readable ones have a ``record_id``, a ``type``, a ``url`` and, if
     wanted, their ``payload``: the block, without its HTTP header if it has one.
+
+    Files are dealt out to tasks in pieces of ``piece_bytes``, a size that changes no row.
     """
 
-    def read_files(files: Iterator[dict]) -> Iterator[dict]:
-        for archive in files:
-            file_system, path = locate(archive["path"])
+    def read_pieces(pieces: Iterator[dict]) -> Iterator[dict]:
+        for piece in pieces:
+            file_system, path = locate(piece["path"])
             with io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES) as file:
-                for member in scan_members(file):
-                    yield {"file": archive["file"], **_described(member, with_payload)}
+                for member in scan_members(file, piece["start"], piece["start"] + piece_bytes):
+                    yield {"file": piece["file"], **_described(member, with_payload)}
+
+    return map_rows(_dealt_pieces(list_archives(spark, folder), piece_bytes), read_pieces, RECORDS)
+
 
-    return map_rows(list_archives(spark, folder), read_files, RECORDS)
+def _dealt_pieces(archives: DataFrame, piece_bytes: int) -> DataFrame:
+    """Each archive with the ``start`` of each piece, mixed and spread evenly over partitions."""
+    stored_bytes = archives.agg(F.sum("length")).first()[0] or 0
+    partitions = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    return archives.withColumn("start", F.explode(starts)).repartitionByRange(
+        max(stored_bytes // piece_bytes, partitions), F.xxhash64("file", "start")
+    )
 
 
 def _described(member: Member, with_payload: bool) -> dict:

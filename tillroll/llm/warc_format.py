@@ -9,6 +9,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW_BITS = 31
 READ_BYTES = 1 << 14
 BLANK_LINE = b"\r\n\r\n"
+# The most bytes that a gzip member can hold in a row as they are, without compressing them.
+LONGEST_STORED_BLOCK = 65_535
 
 
 class Member(NamedTuple):
@@ -36,15 +38,43 @@ def unpack_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in lines}, rest.removesuffix(BLANK_LINE)
 
 
-def scan_members(file: BinaryIO) -> Iterator[Member]:
-    """Cut a whole file into members. Damage reaches as far as the next record that can be read."""
-    size, offset = file.seek(0, 2), 0
-    while offset < size:
-        member = _record_at(file, offset) or _damage_at(file, offset)
+def scan_members(file: BinaryIO, start: int = 0, end: int | None = None) -> Iterator[Member]:
+    """Cut a file into members. Damage reaches as far as the next record that can be read.
+
+    The piece ``start:end`` has the members from its own first border up to the first one after it.
+    Adjoining pieces, wherever they are cut, thus give exactly the members of the whole file.
+    """
+    size = file.seek(0, 2)
+    end = size if end is None else min(end, size)
+    first = _first_border(file, start, end) if start else 0
+    if first < end:
+        yield from _members(file, first, _first_border(file, end, size))
+
+
+def _members(file: BinaryIO, offset: int, end: int) -> Iterator[Member]:
+    while offset < end:
+        member = _record_at(file, offset) or _damage_at(file, offset, end)
         yield member
         offset += member.length
 
 
+def _first_border(file: BinaryIO, start: int, end: int) -> int:
+    """The first offset in ``start:end`` at which a record of the file itself begins, or ``end``."""
+    offsets = (member.offset for member in _members(file, start, end))
+    return next((offset for offset in offsets if _is_border(file, offset)), end)
+
+
+def _is_border(file: BinaryIO, offset: int) -> bool:
+    """Whether records follow one another from here to the file's end, or beyond a stored block.
+
+    One readable record is no proof: a payload may be an archive, whose records then show through.
+    """
+    goal = min(offset + LONGEST_STORED_BLOCK + 1, file.seek(0, 2))
+    while offset < goal and (member := _record_at(file, offset)):
+        offset += member.length
+    return offset >= goal
+
+
 def _record_at(file: BinaryIO, offset: int) -> Member | None:
     """The record that starts here, if its member ends properly and its checksum holds."""
     file.seek(offset)
@@ -61,7 +91,8 @@ def _record_at(file: BinaryIO, offset: int) -> Member | None:
     return Member(offset, file.tell() - len(unpacker.unused_data) - offset, digest.digest(), record)
 
 
-def _damage_at(file: BinaryIO, offset: int) -> Member:
+def _damage_at(file: BinaryIO, offset: int, limit: int) -> Member:
+    """The bytes up to the next readable record. The search gives up once it is past ``limit``."""
     digest, end = hashlib.sha256(), offset
     while True:
         file.seek(end)
@@ -70,5 +101,5 @@ def _damage_at(file: BinaryIO, offset: int) -> Member:
         skipped = stored[: READ_BYTES if candidate < 0 else candidate]
         digest.update(skipped)
         end += len(skipped)
-        if not skipped or (candidate > 0 and _record_at(file, end)):
+        if not skipped or end >= limit or (candidate > 0 and _record_at(file, end)):
             return Member(offset, end - offset, digest.digest(), None)
