@@ -184,21 +184,27 @@ def gather_turn_rows(rows: DataFrame, turns_per_part: int = 64) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the ``turns`` of each ``part``.
 
     A part has at most ``turns_per_part`` turns, so a conversation of any length is spread over
-    tasks, and ``part`` sorts the parts of a conversation. Rows with one turn number all stay,
-    ordered by role and text, and those without a number come last. A null role or text is empty,
-    rows without a ``conv_id`` form one conversation, and other columns are ignored.
+    tasks. ``part`` sorts the parts of a conversation, and one that is its only part is ``whole``.
+    Rows with one turn number all stay, ordered by role and text, and those without a number come
+    last. A null role or text is empty, rows without a ``conv_id`` form one conversation, and other
+    columns are ignored.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("number")
     turns = rows.select("conv_id", number, _turn(F.col("role"), F.col("text")).alias("said"))
     turns = turns.withColumn("block", F.expr(f"number - pmod(number, {turns_per_part})"))
     placed = turns.withColumn("piece", F.lit(0).cast("long"))
     sizes = turns.groupBy(*_BLOCK).count()
-    crowded = materialize_as_table(sizes.where(F.col("count") > turns_per_part))
+    overfull = F.col("count") > turns_per_part
+    crowded = materialize_as_table(sizes.where(overfull))
+    in_parts = ((F.count("*") > 1) | F.bool_or(overfull)).alias("in_parts")
+    divided = materialize_as_table(sizes.groupBy("conv_id").agg(in_parts).where("in_parts"))
     if not crowded.isEmpty():
         tied = _in_pieces(lookup(turns, crowded, _BLOCK, "semi", null_matches=True), turns_per_part)
         placed = lookup(placed, crowded, _BLOCK, "anti", null_matches=True).unionByName(tied)
     ordered = F.sort_array(F.collect_list(F.struct("number", "said")))["said"].alias("turns")
-    return placed.groupBy("conv_id", F.struct("block", "piece").alias("part")).agg(ordered)
+    placed = lookup(placed, divided, "conv_id", "left", null_matches=True)
+    part, whole = F.struct("block", "piece"), F.col("in_parts").isNull()
+    return placed.groupBy("conv_id", part.alias("part"), whole.alias("whole")).agg(ordered)
 
 
 def _in_pieces(turns: DataFrame, size: int) -> DataFrame:

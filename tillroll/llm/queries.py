@@ -76,25 +76,31 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """Counts and digests of what can be read back from the formatted parts of each conversation.
 
     A SHA-256 cannot be put together from those of parts, so this audit, unlike the formatting,
-    needs each conversation's text in one place.
+    needs each conversation's text in one place. Only parts that are not ``whole`` are moved for it.
     """
     turns = chat_template.read_turns(F.col("formatted"))
     said = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read = parts.withColumn("turns", turns).select(
         "conv_id",
         "part",
+        "whole",
         F.size("turns").alias("n_turns"),
         F.length("formatted").alias("formatted_chars"),
         said.alias("said"),
         chat_template.masked_texts(F.col("formatted"), F.col("loss_spans")).alias("loss"),
     )
-    whole = read.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(F.struct("part", "said", "loss"))).alias("parts"),
+    in_order = F.sort_array(F.collect_list(F.struct("part", "said", "loss")))
+    rejoined = (
+        read.where(~F.col("whole"))
+        .groupBy("conv_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+            *(F.flatten(in_order[name]).alias(name) for name in ("said", "loss")),
+        )
     )
-    said, loss = (F.array_join(F.flatten(f"parts.{name}"), "") for name in ("said", "loss"))
-    return whole.select(
+    conversations = rejoined.unionByName(read.where("whole").drop("part", "whole"))
+    said, loss = (F.array_join(name, "") for name in ("said", "loss"))
+    return conversations.select(
         "conv_id",
         "n_turns",
         F.sha2(said, 256).alias("turns_sha256"),
