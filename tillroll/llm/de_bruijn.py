@@ -69,11 +69,13 @@ def repeated_edges(texts: DataFrame, k: int) -> DataFrame:
     blocks = map_chunks(
         texts.sortWithinPartitions(*TEXT),
         partial(_edge_blocks, k=k, buckets=buckets),
-        "bucket long, edges binary, settled binary",
+        "bucket int, edges binary, settled binary",
         size=COMBINED_BYTES,
     )
     schema = ", ".join(f"{name} long" for name in PATH.names)
-    return blocks.groupBy("bucket").applyInArrow(_repeats_in_bucket, schema)
+    # Buckets are equally full, so they go to the tasks in turn; by hash, some would get double.
+    dealt = blocks.repartitionById(partitions, F.col("bucket"))
+    return dealt.groupBy("bucket").applyInArrow(_repeats_in_bucket, schema)
 
 
 def _edge_blocks(chunk: pa.RecordBatch, k: int, buckets: int) -> dict:
