@@ -89,5 +89,15 @@ def test_a_large_group_of_copies_shuffles_paths_and_not_windows(spark):
     assert max(shuffles.written) < 3 * 2_000
 
 
+def test_documents_that_lose_nothing_are_not_shuffled_for_the_cut(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [(n, prose(n % 1_990, 20)) for n in range(2_000)]).checkpoint()
+    cut = remove_repeated_spans(docs)
+    with measured_shuffles(spark) as shuffles:
+        counts = cut.groupBy("n_words", "n_removed").count().collect()
+    assert_rows(counts, [(20, 0, 1_990), (20, 20, 10)])
+    assert sum(shuffles.written) < 200
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()

@@ -13,8 +13,8 @@ from tillroll.llm.chunks import chunked_udf, struct_of
 from tillroll.llm.de_bruijn import CHECK_SEED, TEXT, shared_paths
 from tillroll.llm.tables import unpacked
 from tillroll.llm.words import Words, covered
-from tillroll.operators.joins import lookup
-from tillroll.workspace import materialize_if_any
+from tillroll.operators.joins import lookup, split_by_keys, union_all
+from tillroll.workspace import materialize, materialize_if_any
 
 CUT = (
     "struct<text: string, n_words: long, n_removed: long,"
@@ -33,17 +33,19 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     A null or empty text has no words and stays as it is. A passage that only repeats within one
     document stays. Rows that share a ``doc_id`` are judged one by one, and none is earlier than
     another. A row without an id is neither earlier nor later than any, so it stays whole.
+
+    Rows that a Bloom filter shows to lose nothing are not shuffled for the cut.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     rows, texts = _told_apart(docs)
     paths = shared_paths(texts, window).groupBy(*TEXT)
-    paths = paths.agg(F.collect_list(F.struct("start", "end")).alias("paths"))
+    paths = materialize(paths.agg(F.collect_list(F.struct("start", "end")).alias("paths")))
+    touched, untouched = split_by_keys(rows, paths, "doc_id")
+    with_paths = union_all([lookup(touched, paths, TEXT, "left"), untouched], fill_missing=True)
     # Without this mark, a filter on the result would have Spark cut every text a second time.
     cut = chunked_udf(partial(_cut, window=window), CUT).asNondeterministic()
-    result = lookup(rows, paths, TEXT, "left").select(
-        "row", cut(F.col("row.text").cast("string"), "paths").alias("cut")
-    )
+    result = with_paths.select("row", cut(F.col("row.text").cast("string"), "paths").alias("cut"))
     added = result.select("cut.*").columns
     return unpacked(result, **{name: F.col("cut")[name] for name in added})
 
