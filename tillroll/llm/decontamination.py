@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.alignment import MATCH, align
+from tillroll.llm.alignment import MATCH, Alignment, align
 from tillroll.llm.chunks import map_chunks
 from tillroll.llm.tables import document_key, readable_text
 from tillroll.llm.words import Words
@@ -35,8 +35,10 @@ class Search:
     """What makes a seed, and what makes a match.
 
     A seed's ``chance`` is the product of its words' rates in the whole corpus, so an item does not
-    lose its seeds by being copied often. Every item keeps at least its ``min_seeds`` rarest. A run
-    that more than ``max_items`` items share is boilerplate, and seeds only an item with no other.
+    lose its seeds by being copied often. Runs that more than ``max_items`` items share are mere
+    boilerplate, such as a preamble, in an item of which they cover less than half the words. Any
+    other item they seed like its own runs, however many items follow that template. An item keeps
+    at least the ``min_seeds`` rarest of either kind, so that neither crowds out the other.
 
     A match scores as much as an exact copy of ``min_share`` of the item would, but never needs less
     than one of ``min_words`` or more than one of ``sure_words``. A shorter item must be whole.
@@ -177,7 +179,7 @@ def _word_rates(texts: DataFrame, wanted: HashBitmap) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Each item's ``seed`` hashes at their first ``offset``, its ``length`` and ``n_seeds``."""
+    """The rare ones of ``_telling_runs``, each with the ``n_seeds`` of its kind in its item."""
     words = items.select("item", F.posexplode("words").alias("place", "word"))
     rated = lookup(words, _word_rates(texts, HashBitmap(words, "word")), "word")
     first_of_run = F.explode(F.sequence(F.col("place") - search.seed_words + 1, "place"))
@@ -188,28 +190,42 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, search: Search) -> DataFrame
         .agg(F.exp(F.sum("log_rate")).alias("chance"), F.count("*").alias("known_words"))
         .where(F.col("known_words") == search.seed_words)
     )
+    of_kind = Window.partitionBy("item", "shared")
+    rarest = F.row_number().over(of_kind.orderBy("chance", "offset")) <= search.min_seeds
+    return (
+        _telling_runs(items, search)
+        .join(possible, ["item", "offset"])
+        .withColumn("chosen", rarest | (F.col("chance") <= search.max_chance))
+        .where("chosen")
+        .select("seed", "item", "offset", "length", F.count("*").over(of_kind).alias("n_seeds"))
+    )
+
+
+def _telling_runs(items: DataFrame, search: Search) -> DataFrame:
+    """Each item's runs but its boilerplate, at their first ``offset``: own or ``shared`` ones."""
     length = F.size("words").alias("length")
     runs = (
         items.select("item", length, F.posexplode("runs").alias("offset", "seed"))
         .groupBy("item", "length", "seed")
-        .agg(F.min("offset").alias("offset"))
+        .agg(F.collect_list("offset").alias("offsets"))
     )
-    sharing = runs.groupBy("seed").agg((F.count("*") > search.max_items).alias("boilerplate"))
-    of_item = Window.partitionBy("item")
-    rarest = F.row_number().over(of_item.orderBy("chance", "offset")) <= search.min_seeds
+    sharing = runs.groupBy("seed").agg((F.count("*") > search.max_items).alias("shared"))
+    of_kind = Window.partitionBy("item", "shared")
+    # Runs overlap, so each covers only the words beyond the run before it anew.
+    step = F.col("offset") - F.lag("offset").over(of_kind.orderBy("offset"))
     return (
         lookup(runs, sharing, "seed")
-        .withColumn("usable", ~F.col("boilerplate") | F.bool_and("boilerplate").over(of_item))
-        .where("usable")
-        .join(possible, ["item", "offset"])
-        .withColumn("chosen", rarest | (F.col("chance") <= search.max_chance))
-        .where("chosen")
-        .select("seed", "item", "offset", "length", F.count("*").over(of_item).alias("n_seeds"))
+        .withColumn("first_offset", F.array_min("offsets"))
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("new_words", F.least(step, F.lit(search.seed_words)))
+        .withColumn("minor", 2 * F.sum("new_words").over(of_kind) < F.col("length"))
+        .where(~(F.col("shared") & F.col("minor")) & (F.col("offset") == F.col("first_offset")))
+        .select("item", "length", "seed", "offset", "shared")
     )
 
 
 def _seeded_passages(texts: DataFrame, seeds: DataFrame, search: Search) -> DataFrame:
-    """Word ranges ``start:end`` of documents that hold two seeds of an ``item``, or its only one.
+    """Word ranges ``start:end`` of documents with two seeds of an ``item``, or a kind's only one.
 
     A hit tells where the item would begin. Hits are gathered in two grids of cells twice the item's
     length, half a cell apart, so the hits of one copy share a cell even if words were added or
@@ -233,8 +249,9 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, search: Search) -> Data
     margin = F.ceil(length / 2)
     return (
         found.withColumn("cell", F.explode(F.array(half_cell - 1, half_cell)))
-        .groupBy("document", "item", "length", "n_seeds", "cell")
+        .groupBy("document", "item", "length", "cell")
         .agg(
+            F.min("n_seeds").alias("n_seeds"),
             (F.min("seed") != F.max("seed")).alias("two_seeds"),
             F.greatest(F.min(origin) - margin, F.lit(0)).alias("start"),
             (F.max(origin) + length + margin).alias("end"),
@@ -253,8 +270,18 @@ def _align_passages(chunk: pa.RecordBatch) -> dict:
     items = (item_words.to_numpy()[first:end] for first, end in pairwise(item_bounds))
     row = arrays.row_of(bounds)
     starts, ends = (passages.field(name).to_numpy() for name in ("start", "end"))
-    found = [align(item, texts[r][s:e]) for item, r, s, e in zip(items, row, starts, ends)]
-    points, first, end = np.array(found, np.int64).T
+    known = {}
+
+    def align_once(item: np.ndarray, text: int, start: int, end: int) -> Alignment:
+        """Items that differ only in words that the passage lacks have the same alignment."""
+        passage = texts[text][start:end]
+        held = np.isin(item, passage)
+        key = (text, start, end, held.tobytes(), item[held].tobytes())
+        if key not in known:
+            known[key] = align(item, passage)
+        return known[key]
+
+    points, first, end = np.array(list(map(align_once, items, row, starts, ends)), np.int64).T
     return {
         "document": chunk["document"].take(row),
         "item_id": passages.field("item_id"),
