@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
@@ -30,23 +30,31 @@ from tillroll.workspace import materialize
 
 
 class Rule(NamedTuple):
-    """The values of a measure that pass anywhere, and how far a band reaches at least."""
+    """The values of a measure that pass anywhere, and how far a band reaches at least.
+
+    ``per_doubling`` is the most that the measure grows by when a text is twice as long.
+    """
 
     lowest: float
     highest: float
     below_median: float
     above_median: float
+    per_doubling: float = 0.0
 
 
 RULES = {
     "chars_per_token": Rule(0.25, 12.0, below_median=0.2, above_median=0.5),
     "word_chars_per_byte_token": Rule(0.2, 12.0, below_median=0.2, above_median=0.5),
     "byte_fallback_share": Rule(0.0, 1.0, below_median=1.0, above_median=0.1),
-    "token_entropy": Rule(2.0, 32.0, below_median=0.5, above_median=32.0),
+    "token_entropy": Rule(2.0, 32.0, below_median=0.5, above_median=32.0, per_doubling=1.0),
 }
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+# Texts from about this many words on are all of one size class.
+LONG_WORDS = 2048
+# The fewest values whose quartiles are out of reach of one outlier.
+QUARTILE_PEERS = 5
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILE_SPAN = 1.349
 # How byte-level vocabularies cut text before merging, for words with one space before each.
@@ -88,28 +96,40 @@ def judge_quality(
     ``out_of_band`` lists the measures that lie more than ``spread`` robust standard deviations from
     the median of the text's peers: the distinct texts of its language and of about its length that
     pass the base rule. With fewer than ``min_peers`` of them, or a null or absent ``lang``, texts
-    of the same script are the peers. Failing those too, only the fixed limits of ``rules`` apply.
-    A text is ``kept`` if neither finds fault.
+    of the same script are the peers. Failing those too, the nearest lengths are added until the
+    language, or else the script, has enough. Such a band of a script mostly reflects its main
+    language, so it is widened to that of the few texts in the text's own, if there are five. Only
+    if all lengths together give too few peers, or the text is far too short to pass, do the fixed
+    limits of ``rules`` apply alone. A text is ``kept`` if neither base rule nor measure faults it.
 
     A null or empty text measures 0 throughout and fails. Repeated rows and null ids each give a
     row. Other columns are ignored.
     """
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    # Entropy grows with length and chance deviations shrink, so peers are within a factor of two.
-    size_class = F.floor(F.log2(F.least(F.col("n_words") + 1, F.lit(2048))))
     measured = measure_texts(docs, vocabularies).withColumns(
-        {"base_failed": too_short | repetitive, "size_class": size_class}
+        {"base_failed": too_short | repetitive, "size_class": _size_class(F.col("n_words"))}
     )
     judged = measured = materialize(measured)
     for group in ("lang", "script"):
         bands = _bands(measured, group, spread, min_peers, rules)
         judged = lookup(judged, bands, [group, "size_class"], "left")
-    band = F.coalesce("lang_bands", "script_bands")
+
+    def pooled(group: str) -> Column:
+        return F.when(F.col(f"{group}_peers") >= min_peers, F.col(f"{group}_bands"))
+
+    def of_one_size(group: str) -> Column:
+        return F.when(F.col(f"{group}_one_size"), pooled(group))
+
+    preferred = F.coalesce(of_one_size("lang"), of_one_size("script"), pooled("lang"))
+    band = F.coalesce(preferred, pooled("script"))
+    own = F.when(preferred.isNull() & band.isNotNull(), F.col("lang_bands"))
+    judged = judged.withColumns({"band": band, "own": own})
 
     def fault(name: str) -> Column:
-        low = F.greatest(band[name]["low"], F.lit(rules[name].lowest))
-        high = F.least(band[name]["high"], F.lit(rules[name].highest))
+        rule = rules[name]
+        low = F.greatest(F.least(f"band.{name}.low", f"own.{name}.low"), F.lit(rule.lowest))
+        high = F.least(F.greatest(f"band.{name}.high", f"own.{name}.high"), F.lit(rule.highest))
         return F.when(~F.col(name).between(low, high), name)
 
     shown = [name for name in measured.columns if name not in ("lang", "text_hash", "size_class")]
@@ -118,28 +138,62 @@ def judge_quality(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
 
 
+def _size_class(n_words: Column) -> Column:
+    """Entropy grows with length and chance deviations shrink, so a class spans a factor of two."""
+    return F.floor(F.log2(F.least(n_words + 1, F.lit(LONG_WORDS))))
+
+
 def _bands(
     measured: DataFrame, group: str, spread: float, min_peers: int, rules: Mapping[str, Rule]
 ) -> DataFrame:
-    """The ``low`` and ``high`` of each measure, per value of ``group`` and size class."""
+    """The ``low`` and ``high`` of each measure, per value of ``group`` and size class.
+
+    With them comes the number of peers that they rest on, and whether all are of that one size.
+    """
+    doublings = F.col("peer_class") - F.col("size_class")
+    longer, shorter = (F.greatest(sign * F.avg(doublings), F.lit(0)) for sign in (1, -1))
 
     def band(name: str) -> Column:
+        rule = rules[name]
         # Rounded, the exact quartiles need a histogram of some thousand values however many rows.
         quartiles = F.percentile(F.floor(F.col(name) * 1000) / 1000, [0.25, 0.5, 0.75])
-        reach = spread * (quartiles[2] - quartiles[0]) / QUARTILE_SPAN
-        return F.struct(
-            (quartiles[1] - F.greatest(reach, F.lit(rules[name].below_median))).alias("low"),
-            (quartiles[1] + F.greatest(reach, F.lit(rules[name].above_median))).alias("high"),
-        ).alias(name)
-
-    return (
+        # By chance, a text strays further than longer peers do: by the root of the lengths' ratio.
+        reach = spread * (quartiles[2] - quartiles[0]) / QUARTILE_SPAN * F.pow(2.0, longer / 2)
+        below = F.greatest(reach, F.lit(rule.below_median)) + rule.per_doubling * longer
+        above = F.greatest(reach, F.lit(rule.above_median)) + rule.per_doubling * shorter
+        low, high = quartiles[1] - below, quartiles[1] + above
+        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+
+    peers = (
         measured.where(~F.col("base_failed"))
-        .select(group, "size_class", "text_hash", *rules)
+        .select(group, F.col("size_class").alias("peer_class"), "text_hash", *rules)
         .distinct()
+    )
+    return (
+        lookup(peers, _pools(peers, group, min_peers), [group, "peer_class"])
         .groupBy(group, "size_class")
-        .agg(F.count("*").alias("peers"), F.struct(*map(band, rules)).alias(f"{group}_bands"))
-        .where(F.col("peers") >= min_peers)
-        .drop("peers")
+        .agg(
+            F.count("*").alias(f"{group}_peers"),
+            F.bool_and(doublings == 0).alias(f"{group}_one_size"),
+            F.struct(*map(band, rules)).alias(f"{group}_bands"),
+        )
+        .where(F.col(f"{group}_peers") >= min(min_peers, QUARTILE_PEERS))
+    )
+
+
+def _pools(peers: DataFrame, group: str, min_peers: int) -> DataFrame:
+    """Per ``group`` and ``size_class``, each nearest ``peer_class`` until there are enough."""
+    classes = F.sequence(_size_class(F.lit(MIN_WORDS)), _size_class(F.lit(LONG_WORDS)))
+    distance = F.abs(F.col("peer_class") - F.col("size_class"))
+    pool = Window.partitionBy(group, "size_class")
+    return (
+        peers.groupBy(group, "peer_class")
+        .agg(F.count("*").alias("peers"))
+        .withColumn("size_class", F.explode(classes))
+        .withColumn("enough", F.sum("peers").over(pool.orderBy(distance)) >= min_peers)
+        .withColumn("needed", F.min(F.when(F.col("enough"), distance)).over(pool))
+        .where(F.col("needed").isNull() | (distance <= F.col("needed")))
+        .select(group, "peer_class", "size_class")
     )
 
 
