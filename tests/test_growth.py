@@ -80,6 +80,16 @@ def test_a_stopped_run_leaves_neither_shuffles_nor_scratch_tables(spark, tmp_pat
     assert data_files(shared_folder(spark)) <= tables
 
 
+def test_a_stream_drops_the_shuffles_of_each_batch(spark, tmp_path, trade_dir):
+    for source in (ORDERS, ORDER_ITEMS):
+        made_up.write_csv(tmp_path / source.name / "0.csv", source, TRADE[source.table])
+    before = shuffle_files(spark)
+    catalog.STREAMS["orphan_items"](spark, str(tmp_path), f"{tmp_path}/job").awaitTermination()
+    assert not shuffle_files_left(spark, before)
+    waiting = OrphanLines(spark, f"{tmp_path}/job").waiting()
+    assert_matches_sql(waiting, preparation_sql.ORPHAN_ITEMS, trade_dir)
+
+
 @pytest.fixture
 def small_tasks(monkeypatch, configure):
     """Scale the size of a task down, so that the tables count as large."""
