@@ -103,3 +103,9 @@ def most_read(spark, job: str, sql: str, data_dir: str) -> int:
     with measured_shuffles(spark) as shuffles:
         assert_matches_sql(catalog.JOBS[job](spark, data_dir), sql, data_dir)
     return shuffles.most_read
+
+
+def test_large_sources_are_tallied_in_more_tasks(spark, small_tasks, trade_dir):
+    sql = preparation_sql.CLEAN_ALL_SOURCES
+    assert most_read(spark, "clean_all_sources", sql, trade_dir) < LINE_COUNT / 16
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
