@@ -13,10 +13,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffles:
-    """The rows ``written`` by each stage, and the most that any one task read."""
+    """The rows ``written`` by each stage, the most that any one task read, and all bytes."""
 
     written: list[int] = field(default_factory=list)
     most_read: int = 0
+    bytes_written: int = 0
 
 
 @contextmanager
@@ -45,6 +46,8 @@ def measured_shuffles(spark: SparkSession) -> Iterator[Shuffles]:
                 if metrics := task.get("Task Metrics"):
                     written = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
                     read = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                    size = metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+                    shuffles.bytes_written += size
                     by_stage[task["Stage ID"]] += written
                     shuffles.most_read = max(shuffles.most_read, read)
     shuffles.written += by_stage.values()

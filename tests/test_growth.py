@@ -90,6 +90,15 @@ def test_a_stream_drops_the_shuffles_of_each_batch(spark, tmp_path, trade_dir):
     assert_matches_sql(waiting, preparation_sql.ORPHAN_ITEMS, trade_dir)
 
 
+def test_a_held_delivery_finds_orphans_without_shuffling_all_lines_whole(spark, trade_dir):
+    with Shop.from_tables(spark, trade_dir).held() as shop:
+        with measured_shuffles(spark) as all_lines:
+            shop.cleaned(ORDER_ITEMS).repartition("order_id").collect()
+        with measured_shuffles(spark) as shuffles:
+            assert_matches_sql(shop.orphan_items, preparation_sql.ORPHAN_ITEMS, trade_dir)
+    assert shuffles.bytes_written < all_lines.bytes_written
+
+
 @pytest.fixture
 def small_tasks(monkeypatch, configure):
     """Scale the size of a task down, so that the tables count as large."""
