@@ -118,3 +118,8 @@ def test_large_sources_are_tallied_in_more_tasks(spark, small_tasks, trade_dir):
     sql = preparation_sql.CLEAN_ALL_SOURCES
     assert most_read(spark, "clean_all_sources", sql, trade_dir) < LINE_COUNT / 16
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_large_sources_are_profiled_in_more_tasks(spark, small_tasks, trade_dir):
+    sql = audits_sql.SOURCE_COLUMN_PROFILE
+    assert most_read(spark, "source_column_profile", sql, trade_dir) < LINE_COUNT / 16
