@@ -123,3 +123,10 @@ def test_large_sources_are_tallied_in_more_tasks(spark, small_tasks, trade_dir):
 def test_large_sources_are_profiled_in_more_tasks(spark, small_tasks, trade_dir):
     sql = audits_sql.SOURCE_COLUMN_PROFILE
     assert most_read(spark, "source_column_profile", sql, trade_dir) < LINE_COUNT / 16
+
+
+def test_subtotals_of_many_buyers_are_formed_in_more_tasks(spark, small_tasks, tmp_path):
+    orders = [(f"o{n}", f"c{n}", "2024-01-01", None, "5", "0") for n in range(12_000)]
+    tables = made_up.write_tables(tmp_path, raw_orders=orders)
+    sql = revenue_sql.NET_REVENUE_CUBE
+    assert most_read(spark, "net_revenue_cube", sql, tables) < len(orders) / 8
