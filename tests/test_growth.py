@@ -130,3 +130,10 @@ def test_subtotals_of_many_buyers_are_formed_in_more_tasks(spark, small_tasks, t
     tables = made_up.write_tables(tmp_path, raw_orders=orders)
     sql = revenue_sql.NET_REVENUE_CUBE
     assert most_read(spark, "net_revenue_cube", sql, tables) < len(orders) / 8
+
+
+def test_no_filter_is_built_for_a_history_as_small_as_the_batch(spark):
+    stored = spark.range(0, 20_000, 1, 4)
+    with measured_shuffles(spark) as shuffles:
+        assert concerning(stored.where("id < 10000"), stored, "id").count() == 10_000
+    assert sum(shuffles.written) < 100
