@@ -137,3 +137,15 @@ def test_no_filter_is_built_for_a_history_as_small_as_the_batch(spark):
     with measured_shuffles(spark) as shuffles:
         assert concerning(stored.where("id < 10000"), stored, "id").count() == 10_000
     assert sum(shuffles.written) < 100
+
+
+def test_a_refresh_shuffles_only_the_lines_of_its_months(spark, tmp_path):
+    moment = datetime(2025, 1, 1)
+    deletion = (1, moment, moment, True, "o24", *[None] * 5)
+    tables = made_up.write_tables(tmp_path, **TRADE, order_updates=[deletion])
+    shop, updates = Shop.from_tables(spark, tables), read_table(spark, tables, "order_updates")
+    summary = PartitionedTable.create(shop.category_shares, f"{tmp_path}/shares", ("order_month",))
+    with measured_shuffles(spark) as shuffles:
+        incremental.refresh_category_shares(summary, shop, updates)
+    assert max(shuffles.written) < LINE_COUNT / 4
+    assert_matches_sql(summary.read(), incremental_sql.CATEGORY_SHARE_REFRESH, tables)
