@@ -149,3 +149,14 @@ def test_a_refresh_shuffles_only_the_lines_of_its_months(spark, tmp_path):
         incremental.refresh_category_shares(summary, shop, updates)
     assert max(shuffles.written) < LINE_COUNT / 4
     assert_matches_sql(summary.read(), incremental_sql.CATEGORY_SHARE_REFRESH, tables)
+
+
+def test_baskets_are_not_probed_for_pairs_that_cannot_grow(spark):
+    items = spark.range(10_000).selectExpr(
+        "string(id DIV 2) AS order_id", "string(id % 20) AS product_id"
+    )
+    members = baskets.basket_members(items, items)
+    with measured_shuffles(spark) as shuffles:
+        sets = baskets.frequent_sets(members).collect()
+    assert_rows(sets, [([str(n), str(n + 1)], 2, 500, 0.1) for n in range(0, 20, 2)])
+    assert sum(shuffles.written) < 3.5 * 10_000
