@@ -160,3 +160,13 @@ def test_baskets_are_not_probed_for_pairs_that_cannot_grow(spark):
         sets = baskets.frequent_sets(members).collect()
     assert_rows(sets, [([str(n), str(n + 1)], 2, 500, 0.1) for n in range(0, 20, 2)])
     assert sum(shuffles.written) < 3.5 * 10_000
+
+
+def test_neighbours_are_counted_with_one_shuffle_of_the_links(spark):
+    ordinary = spark.range(1_000).selectExpr("id DIV 50 AS order_id", "id AS product_id", "50 size")
+    large = spark.range(60).selectExpr("-1 AS order_id", "id AS product_id", "60 AS size")
+    network = centrality.ProductNetwork.of(ordinary.union(large), 50)
+    with measured_shuffles(spark) as shuffles:
+        counts = network.neighbour_counts().groupBy("neighbours").count().collect()
+    assert_rows(counts, [(59, 50), (99, 10), (49, 940)])
+    assert sum(shuffles.written) < 2 * 49_000
