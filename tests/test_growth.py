@@ -170,3 +170,11 @@ def test_neighbours_are_counted_with_one_shuffle_of_the_links(spark):
         counts = network.neighbour_counts().groupBy("neighbours").count().collect()
     assert_rows(counts, [(59, 50), (99, 10), (49, 940)])
     assert sum(shuffles.written) < 2 * 49_000
+
+
+def test_large_inputs_are_cleaned_in_more_tasks_and_copies_load_none(spark, small_tasks, tmp_path):
+    copies = [("i", None, "p", "1", zero, None) for zero in ("0", "-0.0")] * 5_000
+    lines = TRADE["raw_order_items"] + copies + made_up.odd_tables(seed=5)["raw_order_items"]
+    tables = made_up.write_tables(tmp_path / "50% more", raw_order_items=lines)
+    sql = preparation_sql.CLEAN_ORDER_ITEMS
+    assert most_read(spark, "clean_order_items", sql, tables) < LINE_COUNT / 16
