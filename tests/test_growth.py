@@ -172,6 +172,11 @@ def test_neighbours_are_counted_with_one_shuffle_of_the_links(spark):
     assert sum(shuffles.written) < 2 * 49_000
 
 
+def test_categories_are_filled_from_lines_cleaned_in_more_tasks(spark, small_tasks, trade_dir):
+    sql = audits_sql.MISSING_CATEGORY_BACKFILL
+    assert most_read(spark, "missing_category_backfill", sql, trade_dir) < LINE_COUNT / 8
+
+
 def test_large_inputs_are_cleaned_in_more_tasks_and_copies_load_none(spark, small_tasks, tmp_path):
     copies = [("i", None, "p", "1", zero, None) for zero in ("0", "-0.0")] * 5_000
     lines = TRADE["raw_order_items"] + copies + made_up.odd_tables(seed=5)["raw_order_items"]
