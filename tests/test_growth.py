@@ -172,6 +172,17 @@ def test_neighbours_are_counted_with_one_shuffle_of_the_links(spark):
     assert sum(shuffles.written) < 2 * 49_000
 
 
+def test_candidates_from_a_single_ranking_are_not_grouped(spark):
+    buyers = spark.range(1_000).selectExpr("id AS customer_id", "'tea' AS taste", "2L AS bought")
+    rankings = spark.range(20).selectExpr(
+        "'tea' taste", "id product_id", "20D - id score", "id products_before", "20 products_total"
+    )
+    with measured_shuffles(spark) as shuffles:
+        candidates = recommendations._candidates(buyers, rankings, 10).collect()
+    assert_rows(candidates, [(buyer, n, 20.0 - n) for buyer in range(1_000) for n in range(12)])
+    assert sum(shuffles.written) < 2 * 12_000
+
+
 def test_categories_are_filled_from_lines_cleaned_in_more_tasks(spark, small_tasks, trade_dir):
     sql = audits_sql.MISSING_CATEGORY_BACKFILL
     assert most_read(spark, "missing_category_backfill", sql, trade_dir) < LINE_COUNT / 8
