@@ -194,3 +194,9 @@ def test_large_inputs_are_cleaned_in_more_tasks_and_copies_load_none(spark, smal
     tables = made_up.write_tables(tmp_path / "50% more", raw_order_items=lines)
     sql = preparation_sql.CLEAN_ORDER_ITEMS
     assert most_read(spark, "clean_order_items", sql, tables) < LINE_COUNT / 16
+
+
+def test_the_lifetime_summary_enriches_the_orders_once(spark, trade_dir):
+    summary = catalog.JOBS["customer_lifetime_summary"](spark, trade_dir)
+    assert not any("raw_orders" in file for file in summary.inputFiles())
+    assert_matches_sql(summary, customers_sql.CUSTOMER_LIFETIME_SUMMARY, trade_dir)
