@@ -20,7 +20,9 @@ from tillroll.operators.joins import lookup, narrowed_to
 from tillroll.workspace import materialize
 
 GRAM = 3
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in one table, but tests ranges in turn, at several times the cost.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 # Templates are broadcast, so their text is limited, in all and singly.
 MAX_LIBRARY_CHARS = 4_000_000
 MAX_TEMPLATE_CHARS = 40_000
