@@ -188,6 +188,17 @@ def test_categories_are_filled_from_lines_cleaned_in_more_tasks(spark, small_tas
     assert most_read(spark, "missing_category_backfill", sql, trade_dir) < LINE_COUNT / 8
 
 
+def test_categories_of_many_products_are_counted_in_more_tasks(spark, small_tasks, tmp_path):
+    lines = [
+        (f"i{n}", f"o{n}", f"p{n // 3}", "1", "5", ("tea", "tea", "jam", None)[n % 4])
+        for n in range(LINE_COUNT)
+    ]
+    odd_lines = made_up.odd_tables(seed=5)["raw_order_items"]
+    tables = made_up.write_tables(tmp_path, raw_order_items=lines + odd_lines)
+    sql = audits_sql.MISSING_CATEGORY_BACKFILL
+    assert most_read(spark, "missing_category_backfill", sql, tables) < LINE_COUNT / 16
+
+
 def test_large_inputs_are_cleaned_in_more_tasks_and_copies_load_none(spark, small_tasks, tmp_path):
     copies = [("i", None, "p", "1", zero, None) for zero in ("0", "-0.0")] * 5_000
     lines = TRADE["raw_order_items"] + copies + made_up.odd_tables(seed=5)["raw_order_items"]
